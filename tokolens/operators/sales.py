@@ -8,7 +8,7 @@ by the days between scrapes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokolens.functions.calendar import (
@@ -22,6 +22,11 @@ from tokolens.functions.stats import safe_div
 from tokolens.operators.series import CATEGORY, KEY, ROLLUP_TIES, series_window
 
 
+def repaired_counter() -> Column:
+    """``sold`` when it exceeds the lifetime counter (a reset counter), else ``sold_historical``."""
+    return F.when(F.col("sold") > F.col("sold_historical"), F.col("sold")).otherwise(F.col("sold_historical"))
+
+
 def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     """Tag each scrape with its UTC month and repaired counter; keep scrapes whose counter is positive.
 
@@ -30,12 +35,7 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     """
     return (
         snapshots.withColumn("yearmonth", month_key("scraper_timestamp"))
-        .withColumn(
-            "pre_sold_adj",
-            F.when(F.col("sold") > F.col("sold_historical"), F.col("sold")).otherwise(
-                F.col("sold_historical")
-            ),
-        )
+        .withColumn("pre_sold_adj", repaired_counter())
         .filter(F.col("pre_sold_adj") > 0)
     )
 

@@ -95,3 +95,161 @@ def unscreened_shop_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
 
     job = directory_job(spark, base_dir)
     return quick(job.stage("prorate_sales"), job.stage("shops"), job.config)
+
+
+# Reports on the raw tables -----------------------------------------------------------------------
+def _inputs(spark: SparkSession, base_dir: str) -> DirectoryJob:
+    prepare(spark)
+    return DirectoryJob.from_tables(spark, base_dir)
+
+
+def snapshot_calendar_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.snapshot_calendar_fields(_inputs(spark, base_dir).snapshots)
+
+
+def scrape_coverage_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.scrape_coverage_by_month(_inputs(spark, base_dir).snapshots)
+
+
+def duplicate_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.duplicate_snapshot_rows(_inputs(spark, base_dir).snapshots)
+
+
+def counter_reset_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.counter_reset_events(_inputs(spark, base_dir).snapshots)
+
+
+def shops_without_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    job = _inputs(spark, base_dir)
+    return audits.shops_without_profile(job.snapshots, job.shops)
+
+
+def item_id_shared_by_shops(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.item_id_shared_by_shops(_inputs(spark, base_dir).snapshots)
+
+
+def listing_lifespan(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.listing_lifespan(_inputs(spark, base_dir).snapshots)
+
+
+def price_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.price_change_events(_inputs(spark, base_dir).snapshots)
+
+
+def listing_title_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.listing_title_changes(_inputs(spark, base_dir).listing_history)
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.late_arrival_report(_inputs(spark, base_dir).snapshots)
+
+
+def shop_profile_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import audits
+
+    return audits.shop_profile_conflicts(_inputs(spark, base_dir).shops)
+
+
+def approx_distinct_listings_by_category_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import approx
+
+    return approx.approx_distinct_listings_by_category_month(_inputs(spark, base_dir).snapshots)
+
+
+def shared_title_listing_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import titles
+
+    job = _inputs(spark, base_dir)
+    StageStore.new_run(spark)  # fails early when no shared checkpoint folder is configured
+    return titles.shared_title_listing_groups(job.listing_history)
+
+
+def title_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import titles
+
+    return titles.title_category_model(_inputs(spark, base_dir).listing_history)
+
+
+# Reports on the directory job's stages ----------------------------------------------------------
+def approx_peer_fences(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import approx
+
+    job = directory_job(spark, base_dir)
+    return approx.approx_peer_fences(job.sales_growth, job.config.fence_k)
+
+
+def approx_turnover_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import approx
+
+    return approx.approx_turnover_deciles(directory_job(spark, base_dir).classify_shop_size)
+
+
+def category_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import market
+
+    return market.category_monthly_revenue(directory_job(spark, base_dir).remove_outliers)
+
+
+def category_seasonal_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import market
+
+    job = directory_job(spark, base_dir)
+    return market.category_seasonal_index(job.remove_outliers, job.config)
+
+
+def shop_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import market
+
+    return market.shop_category_mix(directory_job(spark, base_dir).price_clean_sales)
+
+
+def province_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import market
+
+    job = directory_job(spark, base_dir)
+    return market.province_category_revenue(job.price_clean_sales, job.shops)
+
+
+def province_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import market
+
+    job = directory_job(spark, base_dir)
+    return market.province_monthly_revenue(job.price_clean_sales, job.shops)
+
+
+def province_size_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import market
+
+    return market.province_size_class_counts(directory_job(spark, base_dir).shop_directory)
+
+
+def top_shops_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import market
+
+    return market.top_shops_by_province(directory_job(spark, base_dir).shop_directory)
+
+
+def shop_type_size_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tokolens.operators import market
+
+    return market.shop_type_size_summary(directory_job(spark, base_dir).shop_directory)
