@@ -43,11 +43,22 @@ class ChangelogTable:
                     paths.append(done)
         return sorted(paths)
 
-    def current(self) -> DataFrame:
-        """Per key, the row written by the latest committed batch."""
+    def batches(self) -> list[int]:
+        """Ids of the committed batches."""
+        return [int(_BATCH.match(p.rstrip("/").split("/")[-2]).group(1)) for p in self._committed()]
+
+    def current(self, up_to: int | None = None) -> DataFrame:
+        """Per key, the rows written by the latest committed batch that wrote the key.
+
+        A batch replaces all rows of each key it writes, so a key may hold several rows (for
+        example one per category of a listing-month). ``up_to`` limits the view to batches with
+        an id at most ``up_to``.
+        """
         paths = self._committed()
+        if up_to is not None:
+            paths = [p for p in paths if int(_BATCH.match(p.rstrip("/").split("/")[-2]).group(1)) <= up_to]
         if not paths:
             raise FileNotFoundError(f"no committed batch under {self.path}")
         rows = self.spark.read.parquet(*paths)
-        latest = Window.partitionBy(*self.key).orderBy(F.col("_batch").desc())
-        return rows.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", "_batch")
+        latest = F.max("_batch").over(Window.partitionBy(*self.key))
+        return rows.withColumn("_latest", latest).filter(F.col("_batch") == F.col("_latest")).drop("_latest", "_batch")
