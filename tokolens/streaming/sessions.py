@@ -1,0 +1,113 @@
+"""Crawl sessions per shop from a scrape stream: scrapes more than a gap apart start a new session.
+
+Spark's built-in session windows emit a session only once the watermark has passed it, so a
+bounded run would leave the latest sessions out, and late rows that merge sessions are not
+expressible in update mode. This job keeps, per shop, the sessions that a future row could still
+touch (those ending within the gap of the watermark) as state of ``applyInPandasWithState``.
+Each micro-batch merges the shop's new scrape times into them and emits the sessions that changed,
+plus a tombstone for each session that was merged into another. Older sessions leave the state
+once the watermark passes them; their last emitted row is final.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tokolens.session import prepare
+from tokolens.streaming.changelog import ChangelogTable
+from tokolens.streaming.jobs import run_available, snapshot_stream
+
+# Ship this module's functions to Python workers by value, so workers need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = "shop_id bigint, session_start timestamp, session_end timestamp, n_rows bigint, n_items bigint, deleted boolean"
+STATE_SCHEMA = "sessions string"
+
+
+def merge_sessions(sessions: list[list], times_us: list[int], items: list[int], gap_us: int) -> list[list]:
+    """Merge scrape times into sessions ``[start_us, last_us, n_rows, [item ids]]`` (sorted by start)."""
+    pieces = [list(s[:3]) + [set(s[3])] for s in sessions]
+    pieces += [[t, t, 1, {i}] for t, i in zip(times_us, items)]
+    pieces.sort(key=lambda p: (p[0], p[1]))
+    merged: list[list] = []
+    for p in pieces:
+        if merged and p[0] - merged[-1][1] <= gap_us:
+            cur = merged[-1]
+            cur[1] = max(cur[1], p[1])
+            cur[2] += p[2]
+            cur[3] |= p[3]
+        else:
+            merged.append(p)
+    return [[s[0], s[1], s[2], sorted(s[3])] for s in merged]
+
+
+def _session_updates(gap_us: int):
+    def update(key, batches, state):
+        shop_id = int(key[0])
+        old = json.loads(state.get[0]) if state.exists else []
+        times, items = [], []
+        for pdf in batches:
+            times += (pdf["scraper_timestamp"].astype("int64") // 1000).tolist()
+            items += pdf["item_id"].astype("int64").tolist()
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        new = merge_sessions(old, times, items, gap_us)
+        before = {s[0]: s for s in old}
+        rows = []
+        for s in new:
+            if before.get(s[0]) != s:
+                rows.append((shop_id, s[0], s[1] + gap_us, s[2], len(s[3]), False))
+        starts = {s[0] for s in new}
+        rows += [(shop_id, s[0], s[1] + gap_us, s[2], len(s[3]), True) for s in old if s[0] not in starts]
+        open_sessions = [s for s in new if s[1] + gap_us >= watermark_us]
+        if open_sessions:
+            state.update((json.dumps(open_sessions),))
+            state.setTimeoutTimestamp(max(watermark_us, max(s[1] for s in open_sessions)) // 1000 + gap_us // 1000 + 1)
+        else:
+            state.remove()
+        if state.hasTimedOut:
+            rows = []
+        out = pd.DataFrame(rows, columns=["shop_id", "session_start", "session_end", "n_rows", "n_items", "deleted"])
+        for c in ("session_start", "session_end"):
+            out[c] = pd.to_datetime(out[c].astype("int64"), unit="us", utc=True)
+        yield out
+
+    return update
+
+
+def crawl_sessions_stream(
+    spark: SparkSession,
+    source_dir: str,
+    state_dir: str,
+    gap_minutes: int = 30,
+    allowed_lateness: str = "35 days",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Sessions of each shop's scrapes (start, last scrape + gap, rows, distinct listings)."""
+    prepare(spark)
+    gap_us = gap_minutes * 60 * 1_000_000
+    sessions = (
+        snapshot_stream(spark, source_dir, files_per_batch)
+        .select("shop_id", "item_id", "scraper_timestamp")
+        .withWatermark("scraper_timestamp", allowed_lateness)
+        .groupBy("shop_id")
+        .applyInPandasWithState(
+            _session_updates(gap_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+    table = ChangelogTable(spark, f"{state_dir}/tables/sessions", ["shop_id", "session_start"])
+    query = (
+        sessions.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{state_dir}/checkpoints/sessions")
+        .foreachBatch(lambda batch, batch_id: table.write_batch(batch, batch_id))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available([query])
+    return table.current().filter(~F.col("deleted")).drop("deleted")
