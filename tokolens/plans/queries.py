@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokolens.plans.job import ALL_STAGES, DirectoryJob
 from tokolens.plans.stages import StageStore
-from tokolens.session import prepare
+from tokolens.session import checkpoint_dir, prepare
 
 
 def directory_job(spark: SparkSession, base_dir: str, *, store_all: bool = False, store: StageStore | None = None) -> DirectoryJob:
@@ -180,7 +180,7 @@ def shared_title_listing_groups(spark: SparkSession, base_dir: str) -> DataFrame
     from tokolens.operators import titles
 
     job = _inputs(spark, base_dir)
-    StageStore.new_run(spark)  # fails early when no shared checkpoint folder is configured
+    checkpoint_dir(spark)  # the iterations checkpoint to the shared folder; fail early without one
     return titles.shared_title_listing_groups(job.listing_history)
 
 
@@ -253,3 +253,11 @@ def shop_type_size_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from tokolens.operators import market
 
     return market.shop_type_size_summary(directory_job(spark, base_dir).shop_directory)
+
+
+def gap_month_sales_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned outage-month units per listing, beside the units carved out of the next month."""
+    from tokolens.operators import gap_model
+
+    job = directory_job(spark, base_dir)
+    return gap_model.gap_month_sales_model(job.prorate_sales, job.impute_gap_sales, job.config)
