@@ -28,8 +28,12 @@ def test_scan_reads_only_needed_columns(job):
     assert "price" not in scan and "ingested_at" not in scan
 
 
-def test_peer_fences_are_grouped_not_windowed(job):
-    plan = _plan(job.stage("peer_fences"))
+def test_peer_fences_are_grouped_not_windowed(spark):
+    from tokolens.operators.outliers import peer_fences
+
+    schema = "parent_name string, sub_name string, sub_sub_name string, yearmonth string, price double, ch_m_sold_adj double"
+    growth = spark.createDataFrame([("A", "S", "SS", "202001", 1.0, 0.5)], schema)
+    plan = _plan(peer_fences(growth))
     assert "Window" not in plan
     assert "HashAggregate" in plan
 
