@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokolens.llm import exact_dedup, language_id, mixing, packing, simhash
+from tokolens.llm import exact_dedup, language_id, main_text, mixing, packing, quality, simhash
 from tokolens.session import prepare
 
 
@@ -46,3 +46,16 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 4096 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(_table(spark, base_dir, "documents"), vocabulary, capacity=4096)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(_table(spark, base_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labels; 1 is predicted from a score of 0.3 on."""
+    docs, left_out = _table(spark, base_dir, "documents"), language_id.held_out(5, 0)
+    model = quality.train(docs, _table(spark, base_dir, "labels").filter(~left_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return quality.score(docs, model).select("doc_id", left_out.alias("held_out"), "score", predicted)
