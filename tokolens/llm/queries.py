@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokolens.llm import exact_dedup, language_id, main_text, mixing, packing, quality, simhash
+from tokolens.llm import (
+    exact_dedup,
+    language_id,
+    main_text,
+    mixing,
+    packing,
+    passages,
+    quality,
+    simhash,
+    suffixes,
+    vector_search,
+)
 from tokolens.session import prepare
 
 
@@ -59,3 +70,18 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality.train(docs, _table(spark, base_dir, "labels").filter(~left_out))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return quality.score(docs, model).select("doc_id", left_out.alias("held_out"), "score", predicted)
+
+
+def near_duplicate_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that another document has nearly alike."""
+    return passages.near_duplicate_passages(_table(spark, base_dir, "documents"), min_words=50, similarity=0.8)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that also stand word for word in another document."""
+    return suffixes.repeated_passages(_table(spark, base_dir, "documents"), min_words=50)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best others for every fiftieth vector of ``embeddings``, by exact inner product."""
+    return vector_search.top_k(_table(spark, base_dir, "embeddings"), F.pmod("vec_id", F.lit(50)) == 0, 5)
