@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokolens.session import checkpoint_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ATTEMPT = re.compile(r"^attempt-(\d+)$")
 
 
@@ -68,6 +69,16 @@ class StageStore:
     def _attempt_path(self, stage: str, n: int) -> str:
         return f"{self.root}/{stage}/attempt-{n}"
 
+    def _write(self, df: DataFrame, target: str) -> None:
+        """Write once; nothing runs this plan again, so its shuffle files go as soon as it is done."""
+        conf = self.spark.conf
+        before = conf.get(CLEANUP, "false")
+        conf.set(CLEANUP, "true")
+        try:
+            df.write.mode("errorifexists").parquet(target)
+        finally:
+            conf.set(CLEANUP, before)
+
     # Public API -----------------------------------------------------------------------------
     def complete_path(self, stage: str) -> str | None:
         """Folder of the stage's complete attempt, or None when no attempt completed."""
@@ -93,6 +104,6 @@ class StageStore:
             return self.spark.read.parquet(done)
         attempts = self._attempts(stage)
         target = self._attempt_path(stage, (attempts[-1] + 1) if attempts else 0)
-        df.write.mode("errorifexists").parquet(target)
+        self._write(df, target)
         self.written.append(stage)
         return self.spark.read.parquet(target)
