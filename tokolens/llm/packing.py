@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -166,25 +167,46 @@ class _WordTokens:
     """Token ids of texts, as little-endian bytes, with a bounded memory of the words seen.
 
     White space never ends up in a token of this kind of vocabulary, so a text's ids are those of
-    its words in turn; common words are encoded once.
+    its words in turn, and common words are encoded once. New words are encoded together, with a
+    control character between them whose id shows where the next word begins.
     """
 
-    def __init__(self, vocabulary: str, memory: int = 500_000):
+    MARK = "\x01"
+
+    def __init__(self, vocabulary: str, memory: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.memory, self.known = Tokenizer.from_str(vocabulary), memory, {"": b""}
+        [self.mark] = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+
+    def _learn(self, words: list[str], at_once: int = 500) -> None:
+        lists = [words[i : i + at_once] for i in range(0, len(words), at_once)]
+        joined = [f" {self.MARK} ".join([*some, ""]) for some in lists]
+        for some, found in zip(lists, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            data, ends = ids.tobytes(), (np.flatnonzero(ids == self.mark) * 4).tolist()
+            for word, start, end in zip(some, [0, *(e + 4 for e in ends)], ends):
+                self.known[word] = data[start:end]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words) - self.known.keys())
+        new = set().union(*words) - self.known.keys()
         if len(self.known) + len(new) > self.memory:
             self.known = {"": b""}
-            new = list(set().union(*words) - {""})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            new = set().union(*words) - {""}
+        marked = [word for word in new if self.MARK in word]
+        self._learn(list(new.difference(marked)))
+        for word in marked:
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return (b"".join(map(self.known.__getitem__, own)) for own in words)
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(vocabulary: str) -> _WordTokens:
+    """One per Python worker: it runs many tasks, one at a time, and the words it knows serve them all."""
+    return _WordTokens(vocabulary)
+
+
 def token_pieces(docs: DataFrame, vocabulary_file: str, *, capacity: int = 4096, end_id: int = 1, rows_at_once: int = 128) -> DataFrame:
     """Each document's pieces: ``piece`` from 0, ``start`` in its token ids, ``length`` and ``ids_crc32``.
 
@@ -197,7 +219,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, *, capacity: int = 4096,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        tokens = _WordTokens(vocabulary)
+        tokens = _word_tokens(vocabulary)
         for whole in batches:
             for at in range(0, whole.num_rows, rows_at_once):
                 batch, rows = whole.slice(at, rows_at_once), []
