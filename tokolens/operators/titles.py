@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokolens.functions.skew import salted_join
+from tokolens.operators.components import connected_components
+
 
 def title_key(name: Column | str) -> Column:
     """Comparable title: white space runs made one space, ends trimmed, lower case; '' becomes NULL."""
@@ -23,34 +26,15 @@ def title_links(history: DataFrame) -> DataFrame:
     )
 
 
-def connected_listings(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every item with the smallest item id of its connected component.
+def connected_listings(edges: DataFrame) -> DataFrame:
+    """Label every item with the smallest item id it is linked to, through any number of titles.
 
-    Items and titles form a bipartite graph. Each round moves labels item -> title -> item by
-    grouped minimums (partial aggregation keeps a title shared by very many listings cheap) and
-    then lets each item jump to its label's label, which halves long chains. The labels are
-    checkpointed every round to cut lineage, and rounds stop when no label changes.
+    Every listing of a title is linked to the title's smallest item id, so a title that very many
+    listings share takes one link for each of them.
     """
-    labels = edges.select("item_id").distinct().withColumn("label", F.col("item_id"))
-    for _ in range(max_rounds):
-        by_title = edges.join(labels, "item_id").groupBy("title").agg(F.min("label").alias("label"))
-        step = edges.join(by_title, "title").groupBy("item_id").agg(F.min("label").alias("label"))
-        step = step.join(labels.withColumnRenamed("label", "_old"), "item_id")
-        step = step.withColumn("label", F.least("label", "_old")).drop("_old")
-        jump = step.alias("a").join(
-            step.select(F.col("item_id").alias("_lbl"), F.col("label").alias("_lbl_label")),
-            F.col("a.label") == F.col("_lbl"),
-            "left",
-        )
-        new = jump.select("item_id", F.coalesce(F.least("label", "_lbl_label"), F.col("label")).alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "item_id").filter(
-            F.col("label") != F.col("_old")
-        )
-        labels = new
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"title groups did not converge in {max_rounds} rounds")
+    lowest = edges.groupBy("title").agg(F.min("item_id").alias("first_item"))
+    links = salted_join(edges, lowest, "title", F.col("item_id")).select("item_id", "first_item")
+    return connected_components(links).withColumnsRenamed({"node": "item_id", "component": "label"})
 
 
 def shared_title_listing_groups(history: DataFrame) -> DataFrame:
@@ -78,7 +62,7 @@ _ASCII = "".join(chr(c) for c in range(0x21, 0x7F))
 def title_category_model(history: DataFrame, holdout_mod: int = 5, num_features: int = 1 << 18) -> DataFrame:
     """Predict the top-level category of every distinct (item_id, title) from the title's words.
 
-    A multinomial Naive Bayes model (Spark MLlib) is trained on hashed word unigrams and bigrams
+    A complement Naive Bayes model (Spark MLlib) is trained on hashed word unigrams and bigrams
     of titles whose category is known, leaving out listings with ``item_id % holdout_mod == 0`` so
     that accuracy can be measured on them. Training and scoring are distributed; only the model
     (one weight per hashed feature and category) is held by the driver.
@@ -98,20 +82,16 @@ def title_category_model(history: DataFrame, holdout_mod: int = 5, num_features:
     )
     indexer = StringIndexer(inputCol="parent_name", outputCol="label").fit(training)
     # Titles lead with the product type ("baju bayi ...", "oli mesin ..."); brand and marketing
-    # words follow. The features are the first real word and first word pair, after folding
-    # full-width letters to ASCII and dropping one-character and numeric tokens.
-    words = "filter(raw_words, w -> length(w) > 1 AND NOT w RLIKE '^[0-9]+$')"
+    # words follow. All words and word pairs are features, and the first word counts once more.
     features = [
-        RegexTokenizer(inputCol="folded", outputCol="raw_words", pattern=r"(?U)[^\p{L}\p{N}]+", toLowercase=True),
-        SQLTransformer(statement=f"SELECT *, {words} AS words FROM __THIS__"),
+        RegexTokenizer(inputCol="folded", outputCol="words", pattern=r"(?U)[^\p{L}\p{N}]+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
         SQLTransformer(
-            statement="SELECT *, concat(transform(slice(words, 1, 1), w -> concat('^', w)), "
-            "transform(slice(bigrams, 1, 1), b -> concat('^', b))) AS terms FROM __THIS__"
+            statement="SELECT *, concat(words, bigrams, transform(slice(words, 1, 1), w -> concat('^', w))) AS terms FROM __THIS__"
         ),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features),
     ]
-    classifier = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5)
+    classifier = NaiveBayes(featuresCol="features", labelCol="label", modelType="complement", smoothing=0.5)
     model = Pipeline(stages=[*features, classifier]).fit(indexer.transform(training))
     decode = IndexToString(inputCol="prediction", outputCol="predicted_parent", labels=indexer.labels)
     scored = decode.transform(model.transform(pairs))
