@@ -63,7 +63,8 @@ def insert_gap_month(prorated: DataFrame, gap: str = DEFAULT.gap_month) -> DataF
 
 def backfill_gap_attributes(inserted: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
     """Give every gap-month row the next row's category and price and a fixed mid-month time."""
-    w = series_window("shop_id", "scraper_timestamp", *CATEGORY)
+    # The last columns only settle ties, so that a retried task gives the same rows.
+    w = series_window("shop_id", "scraper_timestamp", *CATEGORY, "price", "m_sold_adj", "m_sold")
     is_gap = F.col("yearmonth") == config.gap_month
     fixed_time = F.to_timestamp(F.lit(config.gap_timestamp))
     filled = {c: F.when(is_gap, F.lead(c).over(w)).otherwise(F.col(c)) for c in [*CATEGORY, "price"]}
@@ -91,7 +92,8 @@ def impute_gap_sales(backfilled: DataFrame, config: JobConfig = DEFAULT) -> Data
     rows keep their prorated units. Each part is rounded half away from zero; zero divisors give
     NULL, and rows without final units are dropped.
     """
-    w = series_window("shop_id", "scraper_timestamp", *CATEGORY)
+    # The last columns only settle ties, so that a retried task gives the same rows.
+    w = series_window("shop_id", "scraper_timestamp", *CATEGORY, "price", "m_sold_adj", "m_sold")
     nxt = {c: F.lead(c).over(w) for c in ("yearmonth", "days_m_sold", "day_1st", "m_sold_adj")}
     carved = safe_div(nxt["days_m_sold"] - nxt["day_1st"], nxt["days_m_sold"]) * nxt["m_sold_adj"]
     kept = safe_div(F.col("day_1st"), F.col("days_m_sold")) * F.col("m_sold_adj")
