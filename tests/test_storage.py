@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from tokolens.plans.job import ALL_STAGES, DirectoryJob
+from tokolens.plans.queries import shop_directory_build
 from tokolens.plans.stages import StageExistsError, StageStore
 from tokolens.sources import SNAPSHOTS_SCHEMA, SchemaMismatchError, read_typed, table_path
+from tokolens.sources.tables import LISTING_HISTORY_SCHEMA, SHOPS_SCHEMA
 
 
 def test_stage_is_write_once(spark):
@@ -52,3 +55,37 @@ def test_missing_column_fails(spark, tmp_path):
     bad.write.parquet(str(tmp_path / "snapshots.parquet"))
     with pytest.raises(SchemaMismatchError):
         read_typed(spark, str(tmp_path / "snapshots.parquet"), SNAPSHOTS_SCHEMA)
+
+
+@pytest.mark.parametrize(
+    "name, schema, column", [("snapshots", SNAPSHOTS_SCHEMA, "sold"), ("listing_history", LISTING_HISTORY_SCHEMA, "name"), ("shops", SHOPS_SCHEMA, "kecamatan")]
+)
+def test_every_file_is_checked(spark, tmp_path, name, schema, column):
+    whole = spark.read.parquet(table_path(sf_dir("odd"), name)).coalesce(1)
+    for case, second in (("lacks", whole.drop(column)), ("type", whole.withColumn(column, F.array(F.lit(1.5))))):
+        path = str(tmp_path / case)
+        whole.write.parquet(path)
+        second.write.mode("append").parquet(path)
+        with pytest.raises(Exception) as failure:
+            read_typed(spark, path, schema).toPandas()
+        assert case == "type" or failure.type is SchemaMismatchError
+    whole.write.parquet(str(tmp_path / "good"))
+    whole.write.mode("append").parquet(str(tmp_path / "good"))
+    assert read_typed(spark, str(tmp_path / "good"), schema).count() == 2 * whole.count()
+
+
+def test_complete_stage_is_read_before_its_inputs_are_built(spark):
+    job = DirectoryJob.from_tables(spark, sf_dir("odd"), store=StageStore.new_run(spark, "t"), stored=("prorate_sales",))
+    job.stage("prorate_sales")
+    resumed = StageStore(spark, job.store.root, resume=True)
+    again = DirectoryJob.from_tables(spark, sf_dir("odd"), store=resumed, stored=ALL_STAGES)
+    assert again.stage("prorate_sales").count() == job.stage("prorate_sales").count()
+    assert resumed.written == [] and resumed.reused == ["prorate_sales"]
+
+
+def test_directory_build_stores_every_stage(spark, monkeypatch):
+    stores = []
+    new_run = StageStore.new_run
+    monkeypatch.setattr(StageStore, "new_run", lambda *args: stores.append(new_run(*args)) or stores[-1])
+    shop_directory_build(spark, sf_dir("odd"))
+    assert set(stores[0].written) == set(ALL_STAGES) - {"snapshots", "listing_history", "shops"}

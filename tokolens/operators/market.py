@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokolens.config import DEFAULT, JobConfig
+from tokolens.functions.quantiles import group_quantiles
 from tokolens.functions.stats import safe_div
 from tokolens.operators.seasonality import in_year
 from tokolens.operators.series import CATEGORY
@@ -87,15 +88,9 @@ def province_size_class_counts(directory: DataFrame) -> DataFrame:
 
 def shop_type_size_summary(directory: DataFrame) -> DataFrame:
     """Shops and median turnover per shop type and size class."""
-    return (
-        directory.select("shop_id", "tipe_toko", "umkm", "annual_turnover")
-        .distinct()
-        .groupBy("tipe_toko", "umkm")
-        .agg(
-            F.count_distinct("shop_id").alias("n_shops"),
-            F.percentile("annual_turnover", 0.5).alias("median_turnover"),
-        )
-    )
+    shops = directory.select("shop_id", "tipe_toko", "umkm", "annual_turnover").distinct()
+    found = group_quantiles(shops, ["tipe_toko", "umkm"], ["annual_turnover"], [0.5], F.count_distinct("shop_id").alias("n_shops"))
+    return found.select("tipe_toko", "umkm", "n_shops", F.col("annual_turnover")[0].alias("median_turnover"))
 
 
 def top_shops_by_province(directory: DataFrame, k: int = 10) -> DataFrame:

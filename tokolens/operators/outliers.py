@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokolens.config import DEFAULT
+from tokolens.functions.quantiles import group_quantiles, same_key
 from tokolens.functions.stats import flag, safe_div
 from tokolens.operators.series import CATEGORY, KEY, series_window
 
@@ -35,16 +36,10 @@ def sales_growth(imputed: DataFrame) -> DataFrame:
 def peer_fences(growth: DataFrame, k: float = DEFAULT.fence_k) -> DataFrame:
     """Quartiles and fences of price and growth per category triple and month.
 
-    One grouped aggregate computes both quartile pairs; Spark's exact percentile keeps a count
-    per distinct value and merges partial maps, so shuffled data grows with distinct values per
-    group, not with rows.
+    The quartiles are exact, and no task gathers the values of a whole category-month.
     """
-    agg = growth.groupBy(*PEER).agg(
-        F.percentile("price", F.array(F.lit(0.25), F.lit(0.75))).alias("_p"),
-        F.percentile("ch_m_sold_adj", F.array(F.lit(0.25), F.lit(0.75))).alias("_g"),
-    )
-    out = agg
-    for prefix, arr in (("price", "_p"), ("growth", "_g")):
+    out = group_quantiles(growth, PEER, ["price", "ch_m_sold_adj"], [0.25, 0.75])
+    for prefix, arr in (("price", "price"), ("growth", "ch_m_sold_adj")):
         q1 = F.col(arr).getItem(0)
         q3 = F.col(arr).getItem(1)
         out = (
@@ -69,11 +64,7 @@ def peer_fences(growth: DataFrame, k: float = DEFAULT.fence_k) -> DataFrame:
 def flag_outliers(growth: DataFrame, fences: DataFrame) -> DataFrame:
     """Attach each row's peer fences and the two outlier flags (NULL value or fence is no outlier)."""
     f = fences.select(*[F.col(c).alias(f"_f_{c}") for c in PEER], "price_low", "price_high", "growth_low", "growth_high")
-    cond = None
-    for c in PEER:
-        term = growth[c].eqNullSafe(f[f"_f_{c}"])
-        cond = term if cond is None else cond & term
-    joined = growth.join(f, cond, "left").drop(*[f"_f_{c}" for c in PEER])
+    joined = growth.join(f, same_key(growth, f, PEER, "_f_"), "left").drop(*[f"_f_{c}" for c in PEER])
     return joined.withColumn(
         "is_outlier_price",
         flag((F.col("price") < F.col("price_low")) | (F.col("price") > F.col("price_high"))),

@@ -38,6 +38,7 @@ CHECKPOINT_STAGES = frozenset(
         "monthly_rollup",
         "prorate_sales",
         "impute_gap_sales",
+        "sales_growth",
         "remove_outliers",
         "item_eligibility",
         "shop_eligibility",
@@ -146,10 +147,12 @@ class DirectoryJob:
                     if name not in self._loaders:
                         raise ValueError(f"the job has no {name} input")
                     df = self._loaders[name]()
-            else:
+            elif self.store is None or name not in self.stored:
                 df = getattr(self, f"_build_{name}")()
-                if self.store is not None and name in self.stored:
-                    df = self.store.put(name, df)
+            else:
+                df = self.store.resumed(name)  # before its inputs are built, which nothing else may need
+                if df is None:
+                    df = self.store.put(name, getattr(self, f"_build_{name}")())
             self._built[name] = df
         return self._built[name]
 

@@ -69,17 +69,20 @@ shop_directory = _stage("shop_directory")
 
 def shop_directory_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job: every stage stored as its own table, the volatility report and the directory."""
-    return directory_job(spark, base_dir, store_all=True).run()
+    job = directory_job(spark, base_dir, store_all=True)
+    for name in ALL_STAGES:
+        job.stage(name)
+    return job.stage("shop_directory")
 
 
 def clean_monthly_sales_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """First half of the job: scrapes to cleaned, imputed, outlier-free monthly sales (all months)."""
-    return directory_job(spark, base_dir, store_all=True).stage("remove_outliers")
+    return directory_job(spark, base_dir).stage("remove_outliers")
 
 
 def active_listing_selection_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Middle of the job: cleaned sales and titles to the reporting-year rows of active listings."""
-    return directory_job(spark, base_dir, store_all=True).stage("active_item_months")
+    return directory_job(spark, base_dir).stage("active_item_months")
 
 
 def peer_outlier_rows(spark: SparkSession, base_dir: str) -> DataFrame:

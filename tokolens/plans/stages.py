@@ -56,29 +56,29 @@ class StageStore:
         return bool(self._fs(p).exists(self._path(p)))
 
     def _attempts(self, stage: str) -> list[int]:
-        folder = f"{self.root}/{stage}"
-        if not self._exists(folder):
-            return []
-        found = []
-        for status in self._fs(folder).listStatus(self._path(folder)):
-            m = _ATTEMPT.match(status.getPath().getName())
-            if m and status.isDirectory():
-                found.append(int(m.group(1)))
-        return sorted(found)
+        found = map(_ATTEMPT.match, self.folders(f"{self.root}/{stage}"))
+        return sorted(int(m.group(1)) for m in found if m)
 
     def _attempt_path(self, stage: str, n: int) -> str:
         return f"{self.root}/{stage}/attempt-{n}"
 
-    def _write(self, df: DataFrame, target: str) -> None:
+    def _write(self, df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> None:
         """Write once; nothing runs this plan again, so its shuffle files go as soon as it is done."""
         conf = self.spark.conf
         before = conf.get(CLEANUP, "false")
         conf.set(CLEANUP, "true")
         try:
-            df.write.mode("errorifexists").parquet(target)
+            df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
         finally:
             conf.set(CLEANUP, before)
 
+    def folders(self, folder: str) -> list[str]:
+        """Names of the folders inside ``folder``, in order; none when it does not exist."""
+        if not self._exists(folder):
+            return []
+        found = self._fs(folder).listStatus(self._path(folder))
+        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
     # Public API -----------------------------------------------------------------------------
     def complete_path(self, stage: str) -> str | None:
         """Folder of the stage's complete attempt, or None when no attempt completed."""
@@ -94,16 +94,24 @@ class StageStore:
             raise FileNotFoundError(f"stage {stage} has no complete table under {self.root}")
         return self.spark.read.parquet(p)
 
-    def put(self, stage: str, df: DataFrame) -> DataFrame:
+    def resumed(self, stage: str) -> DataFrame | None:
+        """The complete table of an earlier run, when the store resumes and there is one."""
+        done = self.complete_path(stage) if self.resume else None
+        if done is None:
+            return None
+        self.reused.append(stage)
+        return self.spark.read.parquet(done)
+
+    def put(self, stage: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Store ``df`` as stage ``stage`` and return the stored table (or reuse a complete one)."""
+        earlier = self.resumed(stage)
+        if earlier is not None:
+            return earlier
         done = self.complete_path(stage)
         if done is not None:
-            if not self.resume:
-                raise StageExistsError(f"stage table {stage} already exists at {done}")
-            self.reused.append(stage)
-            return self.spark.read.parquet(done)
+            raise StageExistsError(f"stage table {stage} already exists at {done}")
         attempts = self._attempts(stage)
         target = self._attempt_path(stage, (attempts[-1] + 1) if attempts else 0)
-        self._write(df, target)
+        self._write(df, target, partition_by)
         self.written.append(stage)
         return self.spark.read.parquet(target)

@@ -3,12 +3,18 @@
 Parquet readers silently return NULL for a declared column that a file lacks, and Spark casts
 some types on read. A job that sizes shops by revenue must not run on such data, so ``read_typed``
 checks the files' own schema first and fails on any column that is missing or of another type.
+Every file is checked for missing columns; a file with another type fails when it is read.
 Only lossless widenings (int to bigint, float to double) are accepted; the values are then cast to
 the declared type inside the scan's projection.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -84,6 +90,23 @@ def _compatible(declared: DataType, found: DataType) -> bool:
     return isinstance(found, allowed)
 
 
+def _files_lacking(spark: SparkSession, files: list[str], columns: list[str]) -> DataFrame:
+    """Rows (file, column) for the columns that a file does not have; footers are read in parallel."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lacking = []
+            for file in batch["file"]:
+                system, path = FileSystem.from_uri(file)
+                with system.open_input_file(path) as source:
+                    found = {name.lower() for name in pq.read_schema(source).names}
+                lacking += [(file, column) for column in columns if column.lower() not in found]
+            yield pd.DataFrame(lacking, columns=["file", "column"])
+
+    tasks = min(len(files), 1000)
+    return spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks).mapInPandas(run, "file string, column string")
+
+
 def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` as exactly the columns of ``schema``; fail on a missing or mistyped column."""
     raw = spark.read.parquet(path)
@@ -99,6 +122,11 @@ def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             )
     if problems:
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
+    files = raw.inputFiles()
+    if len(files) > 1:  # the schema above is that of one file
+        lacking = _files_lacking(spark, files, schema.names).take(10)
+        if lacking:
+            raise SchemaMismatchError("; ".join(f"{row.file}: {row.column}: missing" for row in lacking))
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
