@@ -1,62 +1,55 @@
-"""Daily merge of newly ingested scrapes into a stored monthly roll-up table.
-
-The roll-up table is a ``ChangelogTable`` keyed by listing-month: applying a batch writes, for
-every (shop, listing, month) the batch touches, that listing-month's roll-up rows recomputed from
-all scrapes received so far. Received scrapes are kept in their own per-batch log. Batches are
-applied in order and identified by a number (e.g. the ingestion date as ``yyyyMMdd``); applying a
-batch that is already committed changes nothing. Applying several consecutive days as one batch
-gives the same table as applying them one by one, because each listing-month ends up recomputed
-from all scrapes up to the last day that touched it.
+"""A stored monthly roll-up that newly ingested scrapes are merged into, batch by batch.
+
+Received scrapes are kept in folders by scrape month. Applying a batch recomputes every listing-month
+(shop, listing, month) that it touches from all scrapes received so far, and reads only the months
+that occur in the batch, however late its scrapes are. Batches are applied in the order of their
+numbers (an ingestion date as ``yyyyMMdd``, or a stream's batch number); applying one again changes
+nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokolens.functions.calendar import month_key
 from tokolens.operators.sales import clean_snapshots, monthly_rollup
 from tokolens.operators.series import KEY
 from tokolens.plans.stages import StageStore
 from tokolens.session import prepare
-from tokolens.streaming.changelog import ChangelogTable
+from tokolens.streaming.changelog import BatchTable, latest_rows
 
 LISTING_MONTH = [*KEY, "yearmonth"]
+MONTH = "scrape_month"
 
 
 class RollupTable:
     def __init__(self, spark: SparkSession, path: str):
-        prepare(spark)
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.rollup = ChangelogTable(spark, f"{self.path}/rollup", LISTING_MONTH)
-        self.received = StageStore(spark, f"{self.path}/received", resume=True)
-
-    def _received_up_to(self, batch_id: int) -> DataFrame:
-        paths = []
-        for bid in self.rollup_batches_received():
-            if bid <= batch_id:
-                paths.append(self.received.complete_path(f"batch={bid:012d}"))
-        return self.spark.read.parquet(*paths)
-
-    def rollup_batches_received(self) -> list[int]:
-        store = self.received
-        if not store._exists(store.root):
-            return []
-        ids = []
-        for status in store._fs(store.root).listStatus(store._path(store.root)):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and store.complete_path(name):
-                ids.append(int(name.split("=")[1]))
-        return sorted(ids)
+        self.spark = prepare(spark)
+        self.rollup = BatchTable(spark, f"{path.rstrip('/')}/rollup", latest_rows(LISTING_MONTH))
+        self.received = StageStore(spark, f"{path.rstrip('/')}/received", resume=True)
+
+    def _months(self, name: str) -> dict[str, str]:
+        """The month folders of a received batch."""
+        done = self.received.complete_path(name)
+        return {f: f"{done}/{f}" for f in self.received.folders(done) if f.startswith(MONTH)} if done else {}
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of scrapes (idempotent per ``batch_id``)."""
-        if batch_id in self.rollup.batches():
+        """Merge one batch of scrapes (no change when ``batch_id`` has been applied before)."""
+        if self.rollup.has(batch_id):
+            return
+        name = f"batch={batch_id:012d}"
+        by_month = batch.withColumn(MONTH, month_key("scraper_timestamp"))
+        self.received.put(name, by_month.repartition(MONTH, F.pmod(F.xxhash64("item_id"), F.lit(16))), partition_by=(MONTH,))
+        own = self._months(name)
+        if not own:
             return
-        stored = self.received.put(f"batch={batch_id:012d}", batch)
-        touched = stored.select(*KEY, month_key("scraper_timestamp").alias("yearmonth")).distinct()
-        scrapes = clean_snapshots(self._received_up_to(batch_id)).join(touched, LISTING_MONTH, "left_semi")
-        self.rollup.write_batch(monthly_rollup(scrapes), batch_id)
+        earlier = [self._months(other) for other in self.received.folders(self.received.root) if other < name]
+        paths = [found[month] for found in [own, *earlier] for month in own if month in found]
+        new = self.spark.read.parquet(*own.values())
+        touched = new.select(*KEY, month_key("scraper_timestamp").alias("yearmonth")).distinct()
+        scrapes = clean_snapshots(self.spark.read.parquet(*paths)).join(touched, LISTING_MONTH, "left_semi")
+        self.rollup.write_batch(monthly_rollup(scrapes).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
     def current(self) -> DataFrame:
-        return self.rollup.current()
+        return self.rollup.current().drop("batch")

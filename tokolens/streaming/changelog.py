@@ -1,64 +1,55 @@
-"""An exactly-once upsert table for ``foreachBatch`` sinks, without a transactional table format.
-
-Each micro-batch writes the rows it changed into its own folder ``batch=<id>/attempt-<n>``. A
-batch is committed when Spark's job commit wrote ``_SUCCESS`` there; a batch that is replayed
-after a failure finds its committed folder and writes nothing, and an interrupted attempt is
-ignored, so no row is lost or counted twice. The current table is, per key, the row of the latest
-committed batch. Nothing is overwritten or deleted.
+"""Tables that grow by batches, each counted once, without a transactional table format.
+
+Every batch is stored in its own folder and is committed when Spark's job commit wrote
+``_SUCCESS`` there. A batch that is replayed after a failure finds its committed folder and writes
+nothing, and an interrupted attempt is ignored, so no row is lost or counted twice. The current
+table is what ``merge`` makes of all batches; it must give the same result when it is applied to
+parts first. After a number of batches their merged rows are stored as a new base, from which
+later reads start. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokolens.plans.stages import StageStore
 
-_BATCH = re.compile(r"^batch=(\d+)$")
 
+def latest_rows(key: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps, per key, all rows of the latest ``batch`` that wrote the key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        latest = F.max("batch").over(Window.partitionBy(*key))
+        return rows.withColumn("_latest", latest).filter(F.col("batch") == F.col("_latest")).drop("_latest")
+
+    return merge
 
-class ChangelogTable:
-    def __init__(self, spark: SparkSession, path: str, key: list[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = list(key)
-        self._store = StageStore(spark, self.path, resume=True)
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Record the changed rows of micro-batch ``batch_id`` (idempotent on replay)."""
-        self._store.put(f"batch={batch_id:012d}", df.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+class BatchTable:
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 32):
+        self.merge, self.compact_every = merge, compact_every
+        self.store = StageStore(spark, path, resume=True)
 
-    def _committed(self) -> list[str]:
-        store = self._store
-        if not store._exists(self.path):
-            return []
-        paths = []
-        for status in store._fs(self.path).listStatus(store._path(self.path)):
-            name = status.getPath().getName()
-            if _BATCH.match(name):
-                done = store.complete_path(name)
-                if done is not None:
-                    paths.append(done)
-        return sorted(paths)
+    def has(self, batch_id: int) -> bool:
+        return self.store.complete_path(f"batch={batch_id:012d}") is not None
 
-    def batches(self) -> list[int]:
-        """Ids of the committed batches."""
-        return [int(_BATCH.match(p.rstrip("/").split("/")[-2]).group(1)) for p in self._committed()]
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of batch ``batch_id``; a batch that is already there stays as it is."""
+        self.store.put(f"batch={batch_id:012d}", rows)
+        if len(self._parts()) > self.compact_every:
+            self.store.put(f"base={batch_id:012d}", self.current())
 
-    def current(self, up_to: int | None = None) -> DataFrame:
-        """Per key, the rows written by the latest committed batch that wrote the key.
+    def _parts(self) -> list[str]:
+        """Folders of the latest complete base and of the batches after it."""
+        names = self.store.folders(self.store.root)
+        bases = ((name, self.store.complete_path(name)) for name in reversed(names) if name.startswith("base="))
+        base, path = next((found for found in bases if found[1]), ("base=", None))
+        later = [name for name in names if name.startswith("batch=") and name[6:] > base[5:]]
+        return [found for found in [path, *map(self.store.complete_path, later)] if found]
 
-        A batch replaces all rows of each key it writes, so a key may hold several rows (for
-        example one per category of a listing-month). ``up_to`` limits the view to batches with
-        an id at most ``up_to``.
-        """
-        paths = self._committed()
-        if up_to is not None:
-            paths = [p for p in paths if int(_BATCH.match(p.rstrip("/").split("/")[-2]).group(1)) <= up_to]
-        if not paths:
-            raise FileNotFoundError(f"no committed batch under {self.path}")
-        rows = self.spark.read.parquet(*paths)
-        latest = F.max("_batch").over(Window.partitionBy(*self.key))
-        return rows.withColumn("_latest", latest).filter(F.col("_batch") == F.col("_latest")).drop("_latest", "_batch")
+    def current(self) -> DataFrame:
+        """The merged rows of all committed batches."""
+        return self.merge(self.store.spark.read.parquet(*self._parts()))

@@ -1,134 +1,87 @@
-"""Streaming jobs over scrapes that arrive as files in a folder (in ingestion order).
+"""Streaming jobs over scrapes that arrive as files in a folder.
 
-Each job keeps its state in a checkpoint folder and upserts the rows it changes into a
-``ChangelogTable``; a stopped job restarted on the same folders continues where it stopped and
-counts no scrape twice. ``run_available`` processes the files present and stops, which is how a
-scheduled job (or a test) drives them; the same query can run continuously with another trigger.
+Each micro-batch is reduced to small rows that can be merged in any order (counts, first and last
+times, latest scrapes) and added to a ``BatchTable``. No state is kept that a watermark would have to
+end, so a scrape counts however late it is, and one dated in the future does no harm. A stopped job
+restarted on the same folders continues where it stopped and counts no scrape twice. The jobs
+process the files present and stop, which is how a scheduler drives them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tokolens.functions.calendar import mean_epoch_second, month_key
-from tokolens.operators.sales import clean_snapshots
-from tokolens.operators.series import CATEGORY, KEY
+from tokolens.plans.upsert import RollupTable
 from tokolens.session import prepare
 from tokolens.sources.tables import SNAPSHOTS_SCHEMA
-from tokolens.streaming.changelog import ChangelogTable
+from tokolens.streaming.changelog import BatchTable
 
 
-def snapshot_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Scrapes read as a stream from the Parquet files landing in ``source_dir`` (declared schema)."""
-    reader = spark.readStream.schema(SNAPSHOTS_SCHEMA)
+def run_available(
+    spark: SparkSession, source_dir: str, checkpoint: str, apply: Callable[[DataFrame, int], None], files_per_batch: int | None = None
+) -> None:
+    """Call ``apply`` with each new micro-batch of the scrapes in ``source_dir`` and its number."""
+    reader = prepare(spark).readStream.schema(SNAPSHOTS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
-
-
-def _upsert(df: DataFrame, table: ChangelogTable, checkpoint: str) -> StreamingQuery:
-    return (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.write_batch(batch, batch_id))
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer.foreachBatch(apply).start().awaitTermination()
 
 
-def run_available(queries: list[StreamingQuery]) -> None:
-    """Wait until the queries have processed every file present when they started."""
-    for q in queries:
-        q.awaitTermination()
-
-
-# Monthly roll-up ------------------------------------------------------------------------------
-def monthly_rollup_stream(
+def _merged(
     spark: SparkSession,
     source_dir: str,
     state_dir: str,
-    allowed_lateness: str = "62 days",
-    files_per_batch: int | None = None,
+    reduce: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    files_per_batch: int | None,
 ) -> DataFrame:
-    """Keep the monthly listing roll-up current as scrapes stream in; return the table afterwards.
+    """Add what ``reduce`` makes of each new micro-batch to the job's table; return the table."""
+    table = BatchTable(spark, f"{state_dir}/table", merge)
+    run_available(spark, source_dir, f"{state_dir}/checkpoint", lambda rows, n: table.write_batch(reduce(rows), n), files_per_batch)
+    return table.current()
 
-    Two stateful aggregations read the stream: counters and mean scrape time per listing, month
-    and category triple, and the exact median price per listing-month (across categories). A late
-    scrape updates its month's rows. State is grouped by month start with a watermark of
-    ``allowed_lateness``, so a month's state is dropped only once no scrape of it can still arrive.
-    """
-    prepare(spark)
-    kept = clean_snapshots(snapshot_stream(spark, source_dir, files_per_batch)).withColumn(
-        "month_start", F.date_trunc("month", "scraper_timestamp")
-    ).withWatermark("month_start", allowed_lateness)
-    counters = kept.groupBy(*KEY, "yearmonth", *CATEGORY, "month_start").agg(
-        F.max("sold").alias("sold30_adj"),
-        F.max("pre_sold_adj").alias("sold_adj"),
-        mean_epoch_second("scraper_timestamp").alias("scraper_timestamp"),
-    )
-    medians = kept.groupBy(*KEY, "yearmonth", "month_start").agg(F.percentile("price", 0.5).alias("price"))
-    counter_table = ChangelogTable(spark, f"{state_dir}/tables/counters", [*KEY, "yearmonth", *CATEGORY])
-    median_table = ChangelogTable(spark, f"{state_dir}/tables/medians", [*KEY, "yearmonth"])
-    run_available(
-        [
-            _upsert(counters.drop("month_start"), counter_table, f"{state_dir}/checkpoints/counters"),
-            _upsert(medians.drop("month_start"), median_table, f"{state_dir}/checkpoints/medians"),
-        ]
-    )
-    return counter_table.current().join(median_table.current(), [*KEY, "yearmonth"], "inner").select(
-        *KEY, "yearmonth", *CATEGORY, "sold30_adj", "sold_adj", "scraper_timestamp", "price"
-    )
+
+def monthly_rollup_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the monthly listing roll-up current as scrapes stream in; return the table afterwards."""
+    table = RollupTable(spark, f"{state_dir}/table")
+    run_available(spark, source_dir, f"{state_dir}/checkpoint", table.apply_batch, files_per_batch)
+    return table.current()
 
 
-# Latest listing state -------------------------------------------------------------------------
 def latest_listing_state_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Per listing id, the scrape with the greatest scrape time (then ingestion time), upserted by id.
+    """Per listing id, the scrape with the greatest scrape time (then ingestion time).
 
-    The state per listing is one row: a ``max`` over a struct ordered by (scrape time, ingestion
-    time, remaining columns), so a late scrape older than the stored one does not replace it.
+    Scrapes that tie on both are ordered by their remaining columns.
     """
-    prepare(spark)
-    cols = [f.name for f in SNAPSHOTS_SCHEMA.fields]
-    order = ["scraper_timestamp", "ingested_at", *[c for c in cols if c not in ("scraper_timestamp", "ingested_at")]]
-    latest = (
-        snapshot_stream(spark, source_dir, files_per_batch)
-        .groupBy(F.col("item_id").alias("_item"))
-        .agg(F.max(F.struct(*order)).alias("_s"))
-        .select(*[F.col(f"_s.{c}").alias(c) for c in cols])
-    )
-    table = ChangelogTable(spark, f"{state_dir}/tables/latest", ["item_id"])
-    run_available([_upsert(latest, table, f"{state_dir}/checkpoints/latest")])
-    return table.current()
+    columns = SNAPSHOTS_SCHEMA.names
+    order = sorted(columns, key=lambda c: (c != "scraper_timestamp", c != "ingested_at"))
 
+    def latest(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy(F.col("item_id").alias("_item")).agg(F.max(F.struct(*order)).alias("_s"))
+        return found.select(*[F.col(f"_s.{c}").alias(c) for c in columns])
 
-# Hourly scrape volume -------------------------------------------------------------------------
-def hourly_scrape_volume_stream(
-    spark: SparkSession,
-    source_dir: str,
-    state_dir: str,
-    allowed_lateness: str = "35 days",
-    files_per_batch: int | None = None,
-) -> DataFrame:
+    return _merged(spark, source_dir, state_dir, latest, latest, files_per_batch)
+
+
+def hourly_scrape_volume_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows, distinct listings and distinct shops per UTC scrape hour, counted as scrapes stream in.
 
-    Distinct counts cannot be kept incrementally as numbers, so the stream keeps a row count per
-    (hour, listing, shop); the hourly figures are aggregated from that table. Late rows count in
-    their own hour as long as they are within ``allowed_lateness``.
+    Distinct counts cannot be added up, so the table has a row count per hour, listing and shop.
     """
-    prepare(spark)
-    counts = (
-        snapshot_stream(spark, source_dir, files_per_batch)
-        .withWatermark("scraper_timestamp", allowed_lateness)
-        .groupBy(F.window("scraper_timestamp", "1 hour").alias("w"), "item_id", "shop_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), "item_id", "shop_id", "n")
-    )
-    table = ChangelogTable(spark, f"{state_dir}/tables/hourly", ["window_start", "item_id", "shop_id"])
-    run_available([_upsert(counts, table, f"{state_dir}/checkpoints/hourly")])
+
+    def counts(rows: DataFrame) -> DataFrame:
+        hour = F.window("scraper_timestamp", "1 hour")["start"].alias("window_start")
+        return rows.groupBy(hour, "item_id", "shop_id").agg(F.count("*").alias("n"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "item_id", "shop_id").agg(F.sum("n").alias("n"))
+
     return (
-        table.current()
+        _merged(spark, source_dir, state_dir, counts, merge, files_per_batch)
         .groupBy("window_start")
         .agg(
             F.sum("n").alias("n_rows"),
@@ -136,3 +89,36 @@ def hourly_scrape_volume_stream(
             F.count_distinct("shop_id").alias("n_shops"),
         )
     )
+
+
+def crawl_sessions_stream(
+    spark: SparkSession, source_dir: str, state_dir: str, gap_minutes: int = 30, files_per_batch: int | None = None
+) -> DataFrame:
+    """Sessions of each shop's scrapes: a pause of more than ``gap_minutes`` starts a new one.
+
+    A session ends ``gap_minutes`` after its last scrape. Scrapes of a shop within one time slot as
+    long as the gap are always in the same session, so the table has one row per slot and listing,
+    and only slots are put in order, of which a shop has few however often it is scraped.
+    """
+    slot = ["shop_id", "slot"]
+
+    def pieces(rows: DataFrame) -> DataFrame:
+        start = F.window("scraper_timestamp", f"{gap_minutes} minutes")["start"].alias("slot")
+        time = F.col("scraper_timestamp")
+        return rows.groupBy("shop_id", start, "item_id").agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*slot, "item_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+
+    found = _merged(spark, source_dir, state_dir, pieces, merge, files_per_batch)
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    by_time = Window.partitionBy("shop_id").orderBy("slot")
+    slots = found.groupBy(*slot).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    begins = F.coalesce(F.col("first") > F.lag("last").over(by_time) + gap, F.lit(True))
+    slots = slots.withColumn("begin", F.when(begins, F.col("first")))
+    slots = slots.select(*slot, F.last("begin", ignorenulls=True).over(by_time).alias("session_start"))
+    return (
+        found.join(slots, slot)
+        .groupBy("shop_id", "session_start")
+        .agg((F.max("last") + gap).alias("session_end"), F.sum("n").alias("n_rows"), F.count_distinct("item_id").alias("n_items"))
+    )
