@@ -263,4 +263,4 @@ def gap_month_sales_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from tokolens.operators import gap_model
 
     job = directory_job(spark, base_dir)
-    return gap_model.gap_month_sales_model(job.prorate_sales, job.impute_gap_sales, job.config)
+    return gap_model.gap_month_sales_model(job.monthly_rollup, job.prorate_sales, job.impute_gap_sales, job.config)
