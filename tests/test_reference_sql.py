@@ -12,8 +12,6 @@ from tokolens.plans.job import DirectoryJob
 from tokolens.plans.stages import StageStore
 
 SCALES = ["sf0.001", "odd"]
-# Population variances rounded to 2 places may round either way when within 1e-9 of a half.
-HALF_TIES = {"item_seasonal_variance", "item_seasonal_profile", "item_eligibility"}
 
 
 @pytest.fixture(scope="module", params=SCALES)
@@ -35,14 +33,20 @@ def _spark_result(job, name):
     return job.stage(name)
 
 
+def _without_ties(job, rows):
+    """``rows`` with an empty variance where the exact one lies midway between two roundings, so either is right."""
+    index = job.stage("item_seasonal_index").toPandas()
+    exact = index.groupby(["shop_id", "item_id"])["seasonal_index"].var(ddof=0)
+    ties = exact[((exact * 100) % 1 - 0.5).abs() < 1e-7].index
+    return rows.assign(variance=rows["variance"].mask(rows.set_index(["shop_id", "item_id"]).index.isin(ties)))
+
+
 @pytest.mark.parametrize("name", list(READS))
 def test_stage_matches_reference_sql(setting, name):
     job, con = setting
     actual = _spark_result(job, name).toPandas()
     expected = con.sql(reference_sql(name)).df()
     assert list(actual.columns) == list(expected.columns)
-    a, e = rows_of(actual), rows_of(expected)
-    assert len(a) == len(e)
-    if name in HALF_TIES:
-        return
-    assert a == e
+    if name in ("item_seasonal_variance", "item_seasonal_profile", "item_eligibility"):
+        actual, expected = _without_ties(job, actual), _without_ties(job, expected)
+    assert rows_of(actual) == rows_of(expected)

@@ -35,30 +35,22 @@ def insert_gap_month(prorated: DataFrame, gap: str = DEFAULT.gap_month) -> DataF
     listing. Joining it back pairs each key entry with every row of that key, so a month with
     ``k`` rows yields ``k*k`` rows and a real gap month ``k*(k+1)``; a gap key without rows yields
     one row of NULL measures. The same multiset is built here without a join: each row is
-    repeated by its key's multiplicity (a window count over the key), and listings with no gap
-    row get one empty row. Both steps stay inside the ``item_id`` partitioning of the series.
+    repeated by its key's multiplicity, and the first row of a listing without a gap row also gives
+    the empty one. All of it, and the stages after it, run inside one partitioning by ``item_id``.
     """
-    key = Window.partitionBy(*KEY, "yearmonth")
-    rows = prorated.select(*GAP_COLUMNS)
-    copies = F.count(F.lit(1)).over(key) + F.when(F.col("yearmonth") == gap, 1).otherwise(0)
+    listing, is_gap = Window.partitionBy(*KEY), F.col("yearmonth") == gap
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*KEY, "yearmonth")) + F.when(is_gap, 1).otherwise(0)
+    lacks_gap = (F.row_number().over(listing.orderBy("yearmonth")) == 1) & ~F.max(is_gap).over(listing)
     repeated = (
-        rows.withColumn("_copies", copies)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .drop("_copies", "_copy")
+        prorated.select(*GAP_COLUMNS)
+        .repartition("item_id")
+        .withColumn("_copies", copies.cast("int"))
+        .withColumn("_first", F.when(lacks_gap, 0).otherwise(1))
+        .withColumn("_copy", F.explode(F.sequence("_first", "_copies")))
     )
-    listings_without_gap = (
-        rows.groupBy(*KEY)
-        .agg(F.max(F.col("yearmonth") == gap).alias("_has_gap"))
-        .filter(~F.col("_has_gap"))
-        .select(*KEY, F.lit(gap).alias("yearmonth"))
-    )
-    empty = listings_without_gap.select(
-        [
-            F.col(c) if c in ("shop_id", "item_id", "yearmonth") else F.lit(None).cast(t).alias(c)
-            for c, t in rows.dtypes
-        ]
-    )
-    return repeated.unionByName(empty)
+    real = F.col("_copy") > 0
+    month = F.when(real, F.col("yearmonth")).otherwise(F.lit(gap)).alias("yearmonth")
+    return repeated.select(*KEY, month, *[F.when(real, F.col(c)).alias(c) for c in GAP_COLUMNS if c not in (*KEY, "yearmonth")])
 
 
 def backfill_gap_attributes(inserted: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:

@@ -7,7 +7,7 @@ counted; a listing with many titles and many sub-categories is flagged as reused
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokolens.config import DEFAULT, JobConfig
@@ -23,20 +23,17 @@ def listing_variants(clean: DataFrame, history: DataFrame) -> DataFrame:
 
     Listings come from the cleaned sales of any year; their whole title history is read (a
     semi-join, so listings without history drop out). Counts skip NULL; text compares exactly.
-    The variants are repartitioned by listing once, and both the de-duplication and the count
-    windows run inside those partitions.
+    A listing's variants are gathered once, reduced to distinct ones before they are shuffled.
     """
     listings = clean.select(*KEY).distinct()
     variants = (
         history.filter(F.col("scraper_timestamp").isNotNull())
+        .groupBy(*KEY)
+        .agg(F.array_distinct(F.collect_set(F.struct(*VARIANT))).alias("_variants"))
         .join(listings, KEY, "left_semi")
-        .select(*KEY, *VARIANT)
-        .repartition(*KEY)
-        .distinct()
     )
-    item = Window.partitionBy(*KEY)
-    counts = [F.size(F.collect_set(c).over(item)).cast("bigint").alias(f"c_{c}") for c in VARIANT]
-    return variants.select(*KEY, *counts, *VARIANT)
+    counts = [F.size(F.array_distinct(F.array_compact(F.col("_variants")[c]))).cast("bigint").alias(f"c_{c}") for c in VARIANT]
+    return variants.select(*KEY, *counts, F.inline("_variants"))
 
 
 def flag_reused_listings(variants: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
