@@ -190,7 +190,7 @@ class _WordTokens:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*words) - self.known.keys()
+        new = set().union(*words).difference(self.known)  # looks up the new words; "-" would walk through all known ones
         if len(self.known) + len(new) > self.memory:
             self.known = {"": b""}
             new = set().union(*words) - {""}
