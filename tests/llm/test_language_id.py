@@ -43,3 +43,16 @@ def test_no_labels_and_no_rows(spark):
     assert predict(docs.limit(0), train(docs.limit(0))).count() == 0
     one = docs.withColumn("lang", F.lit("xx"))
     assert predict(one, train(one)).first()[1:3] == ("xx", 1.0)
+
+
+def test_filter_without_labels_keeps_texts_with_letters(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 !?", None), (None, "größe", None), (1, "other words", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.text for r in drop_unknown_languages(docs).collect()} == {"some words", "größe", "other words"}
+
+
+def test_filter_judges_rows_by_their_own_text(spark):
+    words = {"xx": "thing other there ", "yy": "ñandú año señor "}
+    rows = [(None if i % 2 else 7, words[k] * (i + 1), k) for i in range(8) for k in words]
+    docs = spark.createDataFrame([*rows, (7, "123", None), (None, "", None)], "doc_id long, text string, lang string")
+    assert sorted(r.text for r in drop_unknown_languages(docs).collect()) == sorted(t for _, t, _ in rows)

@@ -8,7 +8,7 @@ for which no language stands out is marked ambiguous.
 The classifiers are fitted on at most ``sample_rows`` labelled rows, as many for each language,
 from a window of ``snippet_chars`` characters of each; prediction reads whole texts. A null text or
 one without a letter is ``und`` with score 0. Rows with a null ``lang`` are predicted but not learnt
-from; with no labelled row at all every text is ``und``.
+from; with no labelled row at all every text is ``und``, and the filter keeps all that have a letter.
 """
 
 from __future__ import annotations
@@ -55,14 +55,16 @@ class LanguageModel:
 
 def train(docs: DataFrame, *, sample_rows: int = 4000, snippet_chars: int = 1000, buckets: int = 4096) -> LanguageModel:
     """Fit the bit classifiers on rows of ``docs`` that have a ``lang``."""
-    labelled = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
+    row_id = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id")
+    labelled = docs.filter("lang is not null and text is not null").select(row_id, "lang", "text")
     languages = sorted(r.lang for r in labelled.select("lang").distinct().collect())
     each = max(1, sample_rows // max(1, len(languages)))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= each)
     room = F.greatest(F.length("text") - snippet_chars, F.lit(0)) + 1
     snippet = F.substring("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(snippet_chars))
-    rows = labelled.select("doc_id", snippet.alias("text")).join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id").collect()
+    chosen = F.broadcast(chosen.select("doc_id", "lang").distinct())
+    rows = labelled.select("doc_id", "lang", snippet.alias("text")).join(chosen, ["doc_id", "lang"]).collect()
     code = codewords(len(languages))
     random = np.random.default_rng(0)
     texts, targets = [], []
@@ -81,28 +83,36 @@ def train(docs: DataFrame, *, sample_rows: int = 4000, snippet_chars: int = 1000
     return LanguageModel(languages, code, minimise(slope, (buckets, code.shape[1])))
 
 
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
+def _predicted(texts: pa.Array, has_letter: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    known = np.array(has_letter.to_pylist(), bool) & bool(model.languages)
+    names, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
+    if known.any():
+        counts = np.array([byte_trigrams(t.as_py(), model.weights.shape[0]) for t, k in zip(texts, known) if k])
+        shares = model.probabilities(counts)
+        names[known] = np.array(model.languages, object)[shares.argmax(axis=1)]
+        scores[known] = shares.max(axis=1)
+    return names, scores
+
+
 def predict(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.35, rows_at_once: int = 256) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (the language's share, 0 to 1) and ``ambiguous`` (score under ``min_score``)."""
-    buckets = model.weights.shape[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, rows_at_once):
                 batch = whole.slice(start, rows_at_once)
-                known = np.array(batch["has_letter"].to_pylist(), bool) & bool(model.languages)
-                names, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
-                if known.any():
-                    texts = (t.as_py() for t, k in zip(batch["text"], known) if k)
-                    shares = model.probabilities(np.array([byte_trigrams(t, buckets) for t in texts]))
-                    names[known] = np.array(model.languages, object)[shares.argmax(axis=1)]
-                    scores[known] = shares.max(axis=1)
+                names, scores = _predicted(batch["text"], batch["has_letter"], model)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()),
                     "score": pa.array(scores), "ambiguous": pa.array(scores < min_score),
                 })
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long"), "text", letters.alias("has_letter"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", _has_letter().alias("has_letter"))
     return rows.mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
@@ -111,8 +121,21 @@ def held_out(parts: int, left_out: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == left_out
 
 
-def drop_unknown_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that have no letters or no language that stands out."""
-    model = train(docs)
-    rejected = predict(docs, model).filter("ambiguous").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+def drop_unknown_languages(docs: DataFrame, *, min_score: float = 0.35, rows_at_once: int = 256) -> DataFrame:
+    """``docs`` without the texts that have no letters or no language that stands out.
+
+    Each row is judged by its own text, whatever its ``doc_id``. When no row has a ``lang``, no
+    language can be told from another, so only texts without letters go.
+    """
+    model, lettered = train(docs), docs.filter(_has_letter())
+    if not model.languages:
+        return lettered
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, rows_at_once):
+                batch = whole.slice(start, rows_at_once)
+                _, scores = _predicted(batch["text"], pa.array(np.ones(batch.num_rows, bool)), model)
+                yield batch.filter(pa.array(scores >= min_score))
+
+    return lettered.mapInArrow(run, docs.schema)
