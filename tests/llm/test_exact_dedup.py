@@ -41,6 +41,12 @@ def test_kept_rows_have_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(firsts)
 
 
+def test_one_row_stays_for_each_text_whatever_the_ids(spark):
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b "), (None, "b"), (None, "c"), (3, "c"), (2, "c"), (2, "d"), (None, "e")]
+    kept = keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, "a"), (None, "b"), (None, "b "), (2, "c"), (2, "d"), (None, "e")]))
+
+
 def test_empty_table(spark):
     docs = _docs(spark).limit(0)
     assert duplicate_groups(docs).count() == 0

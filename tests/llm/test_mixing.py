@@ -39,6 +39,12 @@ def test_documents(spark):
     assert [r.doc_id for r in ordered.collect()] == [r.doc_id for r in placed]
 
 
+def test_rows_without_an_id_and_repeated_rows_stay(spark):
+    rows = [(None, "a", "x"), (None, "b", None), (1, "c", "x"), (1, "c", "x"), (1, "d", None), (2, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(str, map(tuple, in_mixed_order(docs).collect()))) == sorted(map(str, rows))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(docs).count() == 0 and in_mixed_order(docs).count() == 0

@@ -7,8 +7,8 @@ by their SHA-256. A filter that is too small for the corpus sends more rows into
 never changes the result.
 
 Texts are equal when they are identical after every run of ASCII white space is made one space; a
-null text counts as empty. ``doc_id`` identifies a row and is never null. Of equal texts the row
-with the smallest ``doc_id`` stays. An empty table gives an empty result.
+null text counts as empty. Of equal texts the row with the smallest ``doc_id`` stays; in
+``duplicate_groups`` it identifies a row and is never null. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -72,9 +72,12 @@ def duplicate_groups(docs: DataFrame, filter_bits: int = 1 << 26) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame, filter_bits: int = 1 << 26) -> DataFrame:
-    """``docs`` without the later copies of a text, all columns kept. Unique texts are not shuffled."""
+    """``docs`` with one row for each text, all columns kept. Unique texts are not shuffled.
+
+    Here ``doc_id`` may be null or stand in several rows: of equal texts one row with the smallest
+    id stays, and one without an id only if none has one. Every task first reduces a text's rows to one.
+    """
     flagged = flag_possible_repeats(docs, filter_bits)
-    possible = flagged.filter("maybe_repeated")
-    first = possible.groupBy("sha").agg(F.min("doc.doc_id").alias("keep_id")).select("keep_id")
-    kept = possible.join(first, F.col("doc.doc_id") == F.col("keep_id"), "left_semi")
-    return flagged.filter("not maybe_repeated").union(kept).select("doc.*")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id")
+    kept = flagged.filter("maybe_repeated").groupBy("sha").agg(F.min_by("doc", order).alias("doc")).select("doc")
+    return flagged.filter("not maybe_repeated").select("doc").union(kept).select("doc.*")

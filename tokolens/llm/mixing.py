@@ -69,32 +69,37 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("none"))
 
 
-def mix_sources(docs: DataFrame, shares: Mapping[str | None, int] | None = None, *, block_rows: int = 64) -> DataFrame:
-    """Per document its ``source``, ``block`` of that source, ``slot`` in the stream and ``position``.
-
-    ``shares`` gives each source a whole positive number; by default sizes are smoothed. Documents
-    are sorted by ``position``, which is unique and grows along the stream; the last block of a
-    source may be short. Within a source the order is a fixed shuffle. Sources are counted on the
-    driver, so there should be thousands of them at most. An empty table gives an empty result.
-    """
-    rows = docs.select("doc_id", "source", _source_key().alias("key"))
+def _placed(rows: DataFrame, row_id: str, shares: Mapping[str | None, int] | None, block_rows: int) -> DataFrame:
+    """``rows`` (with a source ``key``) and their ``block``, ``slot`` and ``position``."""
     counts = {r.key: r["count"] for r in rows.groupBy("key").count().collect()}
     wanted = smoothed_shares(counts) if shares is None else {"none" if s is None else f"={s}": n for s, n in shares.items()}
     if missing := counts.keys() - wanted.keys():
         raise ValueError(f"no share is given for sources {sorted(missing)}")
     plan = plan_phases({key: -(-n // block_rows) for key, n in counts.items()}, wanted)
     schema = "key string, first_block long, end_block long, first_slot long, cycle long, turns array<long>"
-    phases = docs.sparkSession.createDataFrame(plan, schema)
-    rows = numbered(rows, "key", "doc_id", "number").withColumn("block", F.floor(F.col("number") / block_rows))
+    phases = rows.sparkSession.createDataFrame(plan, schema)
+    rows = numbered(rows, "key", row_id, "number").withColumn("block", F.floor(F.col("number") / block_rows))
     in_phase = (rows.key == phases.key) & (F.col("block") >= F.col("first_block")) & (F.col("block") < F.col("end_block"))
     placed = rows.join(F.broadcast(phases), in_phase).withColumn("turn", F.col("block") - F.col("first_block"))
     own = F.size("turns")
     slot = F.col("first_slot") + F.floor(F.col("turn") / own) * F.col("cycle") + F.get("turns", (F.col("turn") % own).cast("int"))
-    position = F.col("slot") * block_rows + F.col("number") % block_rows
-    return placed.withColumn("slot", slot).select("doc_id", "source", "block", "slot", position.alias("position"))
+    return placed.withColumn("slot", slot).withColumn("position", F.col("slot") * block_rows + F.col("number") % block_rows)
+
+
+def mix_sources(docs: DataFrame, shares: Mapping[str | None, int] | None = None, *, block_rows: int = 64) -> DataFrame:
+    """Per document its ``source``, ``block`` of that source, ``slot`` in the stream and ``position``.
+
+    ``shares`` gives each source a whole positive number; by default sizes are smoothed. Documents
+    are sorted by ``position``, which is unique and grows along the stream; the last block of a
+    source may be short. Within a source the order is a fixed shuffle. Sources are counted on the
+    driver, so there should be thousands of them at most. An empty table gives an empty result.
+    """
+    rows = docs.select("doc_id", "source", _source_key().alias("key"))
+    return _placed(rows, "doc_id", shares, block_rows).select("doc_id", "source", "block", "slot", "position")
 
 
 def in_mixed_order(docs: DataFrame, shares: Mapping[str | None, int] | None = None, *, block_rows: int = 64) -> DataFrame:
-    """All of ``docs``, sorted into the mixed order."""
-    order = mix_sources(docs, shares, block_rows=block_rows).select("doc_id", F.col("position").alias("__position"))
-    return docs.join(order, "doc_id").orderBy("__position").select(docs.columns)
+    """All rows of ``docs``, sorted into the mixed order; a ``doc_id`` may be null or stand in several rows."""
+    row_id = F.coalesce("doc_id", F.xxhash64("text")).alias("row_id")
+    rows = docs.select(F.struct("*").alias("doc"), row_id, _source_key().alias("key"))
+    return _placed(rows, "row_id", shares, block_rows).orderBy("position").select("doc.*")
