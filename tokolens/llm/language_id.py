@@ -74,7 +74,9 @@ def train(docs: DataFrame, *, sample_rows: int = 4000, snippet_chars: int = 1000
         targets += [code[languages.index(row.lang)]] * 2
     if not code.size:
         return LanguageModel(languages, code, np.zeros((buckets, 0), np.float32))
-    x = unit_rows(np.array([byte_trigrams(t, buckets) for t in texts]))
+    x = np.empty((len(texts), buckets), np.float32)  # filled row by row, as it is the most that the driver holds
+    for i, text in enumerate(texts):
+        x[i] = unit_rows(byte_trigrams(text, buckets)[None])[0]
     y = np.array(targets)
 
     def slope(weights: np.ndarray) -> np.ndarray:
