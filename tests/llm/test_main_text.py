@@ -29,6 +29,31 @@ def test_short_article_beats_long_surroundings():
     assert main_text(page) == "Be.\nBe.\nIt."
 
 
+@pytest.mark.parametrize("before,after", [
+    ('<div class="content-sidebar-wrap"><main>', "</main><div class=sidebar><p>Other things, to read.</div></div>"),
+    ('<div class="site has-sidebar"><div>', "</div></div>"),
+    ('<form id=aspnetForm action="/"><div>', "</div></form>"),
+    ('<div id=page><div class="elementor-widget-container">', "</div></div>"),
+])
+def test_wrappers_named_like_surroundings(before, after):
+    assert main_text(f"<body>{AROUND}{before}{BODY}{after}{AFTER}") == WANTED
+
+
+def test_text_after_an_advert():
+    assert main_text("<body><div class=ad>Buy.</div><b>Some text, which is long enough.<p>And more of it.</p></b>") == "Some text, which is long enough.\nAnd more of it."
+
+
+def test_text_in_many_widgets():
+    parts = [f"Part {i} of the text, which has a widget of its own, as all have." for i in range(9)]
+    page = "".join(f'<div class="widget w{i}"><p>{part}</p></div>' for i, part in enumerate(parts))
+    assert main_text(f"<body>{AROUND}<div>{page}</div>{AFTER}") == "\n".join(parts)
+
+
+def test_long_comments_in_an_article_are_left_out():
+    comments = "<p>I read this, and liked it, and so on.</p>" * 9
+    assert main_text(f"<article>{BODY}<div id=comments>{comments}</div></article>") == WANTED
+
+
 def test_rows(spark):
     pages = [(1, "u", None, "clash"), (2, None, "", "clash"), (3, "u", "<p>é &lt;x&gt;</p>" * 20_000, "clash"), (4, "u", "plain & text", ""), (5, "u", "<nav>x", "")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, text string")

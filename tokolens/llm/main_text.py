@@ -7,7 +7,8 @@ value is high enough hold the content; an ``article`` or ``main`` element weighs
 that holds the best path is then taken whole, so that headings and short paragraphs stay.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, reader comments, scripts and styles are
-left out before, by their tags, roles and class names.
+left out before, by their tags, roles and class names. Names and form tags also stand on wrappers of
+the content, so they only count where they hold a small part of the page's text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements that never hold content.
-LEFT_OUT = set("head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split())
+LEFT_OUT = set("head script style noscript template nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split())
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that run within a line of text; all others begin a block.
@@ -35,11 +36,12 @@ INLINE = set(
 ENDED_BY = {tag: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}, {"h1", "h2", "h3", "h4", "h5", "h6"}) for tag in group}
 # Words in class names, ids and roles of what surrounds the content.
 SURROUNDINGS = re.compile(
-    r"(^|[^a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar\w*|footer|masthead|site-?header|page-?header|"
+    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar\w*|footer|masthead|site-?header|page-?header|"
     r"comments?|replies|disqus|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|"
-    r"recommended|pagination|pager|toolbar|widget|complementary|contentinfo)([^a-z]|$)",
+    r"recommended|pagination|pager|toolbar|widget|complementary|contentinfo)(?![a-z])",
     re.IGNORECASE,
 )
+READERS = re.compile(r"comments?|replies|disqus")
 PUNCTUATION = re.compile(r"[.,;:!?¿¡…。，、؛،؟]")
 
 
@@ -47,6 +49,12 @@ class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     link_chars: int
+    marked: tuple[tuple[int, frozenset[str]], ...] = ()  # elements around it that may be surroundings: number, words
+
+    @property
+    def own_chars(self) -> int:
+        """Length of the text, less for links."""
+        return max(0, len(self.text) - 2 * self.link_chars)
 
 
 class _Blocks(HTMLParser):
@@ -58,11 +66,14 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.link_chars = 0
+        self.marks: list[tuple[int, int, frozenset[str]]] = []  # depth, number and words of open elements
+        self.elements = 0
+        self.hold_main: set[int] = set()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             path = tuple(name for tag, name, _ in self.open if tag not in INLINE)
-            self.blocks.append(Block(path, text, self.link_chars))
+            self.blocks.append(Block(path, text, self.link_chars, tuple(mark[1:] for mark in self.marks)))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -80,16 +91,26 @@ class _Blocks(HTMLParser):
             self.close_before(ENDED_BY.get(tag, {"head"}))
         named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
         within = {name for name, _, _ in self.open} & {"article", "main"}
-        surroundings = tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(named)
-        out = tag in LEFT_OUT or (tag == "header" and not within) or bool(surroundings) or (bool(self.open) and self.open[-1][2])
+        out = tag in LEFT_OUT or (tag == "header" and not within) or (bool(self.open) and self.open[-1][2])
+        if tag == "main" and not out:
+            self.hold_main.update(number for _, number, _ in self.marks)
+        words = set() if tag in ("html", "body", "article", "main") else set(map(str.lower, SURROUNDINGS.findall(named)))
+        if words := words | {tag} & {"form"}:
+            self.elements += 1
+            self.marks.append((len(self.open), self.elements, frozenset(words)))
         self.open.append((tag, f"{tag}.{named}" if named else tag, out))
 
+    def close_from(self, depth: int) -> None:
+        del self.open[depth:]
+        while self.marks and self.marks[-1][0] >= depth:
+            self.marks.pop()
+
     def close_before(self, tags: set[str]) -> None:
         """End an open element of ``tags`` unless a container lies between."""
         for i in range(len(self.open) - 1, -1, -1):
             tag = self.open[i][0]
             if tag in tags:
-                del self.open[i:]
+                self.close_from(i)
                 return
             if tag not in INLINE and tag not in ENDED_BY:
                 return
@@ -99,7 +120,7 @@ class _Blocks(HTMLParser):
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                self.close_from(i)
                 return
             if tag in INLINE and self.open[i][0] not in INLINE:
                 return
@@ -120,14 +141,40 @@ def _is_article(name: str) -> bool:
     return name.split(".")[0] in ("article", "main")
 
 
+def without_surroundings(blocks: list[Block], hold_main: set[int]) -> list[Block]:
+    """``blocks`` without those in elements whose words tell that they surround the content.
+
+    An element with a ``main`` element or half of the text is a wrapper, whatever its name; one of
+    reader comments needs nearly all of it. A word that stands on half of the text in other elements
+    tells nothing on this page. Only text in ``article`` and ``main`` elements counts, if there is any.
+    """
+    inside = [b for b in blocks if any(map(_is_article, b.path))]
+    counted = inside if any(b.own_chars for b in inside) else blocks
+    total = sum(b.own_chars for b in counted)
+    held, spoken = defaultdict(int), defaultdict(int)
+    for block in counted:
+        for number, _ in block.marked:
+            held[number] += block.own_chars
+
+    def common(chars: int, words: frozenset[str]) -> bool:
+        return chars > total * (0.9 if any(map(READERS.fullmatch, words)) else 0.5)
+
+    def telling(block: Block) -> set[str]:
+        return {w for number, words in block.marked if number not in hold_main and not common(held[number], words) for w in words}
+
+    for block in counted:
+        for word in telling(block):
+            spoken[word] += block.own_chars
+    return [b for b in blocks if all(common(spoken[word], frozenset([word])) for word in telling(b))]
+
+
 def content_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks of the page's content, chosen by tag path."""
     if not blocks:
         return []
     sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
     for block in blocks:
-        own = max(0, len(block.text) - 2 * block.link_chars)
-        sums[block.path] += (1, own, len(PUNCTUATION.findall(block.text)))
+        sums[block.path] += (1, block.own_chars, len(PUNCTUATION.findall(block.text)))
     count, length, marks = np.array([sums[b.path] for b in blocks]).T
     weight = np.array([10.0 if any(map(_is_article, b.path)) else 1.0 for b in blocks])
     fused = _smooth(length / count) * (1 + _smooth(marks / count)) * weight
@@ -143,7 +190,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return "\n".join(block.text for block in content_blocks(parser.blocks))
+    return "\n".join(block.text for block in content_blocks(without_surroundings(parser.blocks, parser.hold_main)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
