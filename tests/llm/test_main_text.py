@@ -54,6 +54,12 @@ def test_long_comments_in_an_article_are_left_out():
     assert main_text(f"<article>{BODY}<div id=comments>{comments}</div></article>") == WANTED
 
 
+def test_title_and_short_sections_beside_the_text():
+    long = "Words of the text, and more of them, up to its end. " * 8
+    page = f"<div class=post><h1>Title</h1><div class=entry><p>{long}</p><p>{long}</p></div><div class=end><p>Short.</p></div></div>"
+    assert main_text(f"<body>{AROUND}{page}{AFTER}") == "\n".join(["Title", long.strip(), long.strip(), "Short."])
+
+
 def test_rows(spark):
     pages = [(1, "u", None, "clash"), (2, None, "", "clash"), (3, "u", "<p>é &lt;x&gt;</p>" * 20_000, "clash"), (4, "u", "plain & text", ""), (5, "u", "<nav>x", "")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, text string")

@@ -13,6 +13,7 @@ the content, so they only count where they hold a small part of the page's text.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -168,8 +169,16 @@ def without_surroundings(blocks: list[Block], hold_main: set[int]) -> list[Block
     return [b for b in blocks if all(common(spoken[word], frozenset([word])) for word in telling(b))]
 
 
+def _is_heading(block: Block) -> bool:
+    return block.path[-1:] != () and re.match(r"h[1-6](\.|$)", block.path[-1]) is not None
+
+
 def content_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks of the page's content, chosen by tag path."""
+    """The blocks of the page's content, chosen by tag path.
+
+    Without an ``article`` or ``main`` element, the content is all of the lowest element that holds
+    every path of enough value and the headings next to them.
+    """
     if not blocks:
         return []
     sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
@@ -180,9 +189,16 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     fused = _smooth(length / count) * (1 + _smooth(marks / count)) * weight
     best = blocks[int(fused.argmax())].path
     held_by = next((i for i, name in enumerate(best) if _is_article(name)), None)
-    holder = best[:-1] if held_by is None else best[: held_by + 1]
-    enough = {b.path for b, value in zip(blocks, fused) if held_by is None and value >= max(fused.std(), fused.max() / 4)}
-    return [b for b in blocks if b.path[: len(holder)] == holder or b.path in enough]
+    if held_by is not None:
+        holder = best[: held_by + 1]
+    else:
+        chosen = [b.path == best or value >= max(fused.std(), fused.max() / 4) for b, value in zip(blocks, fused)]
+        for order in (range(1, len(blocks)), range(len(blocks) - 2, -1, -1)):
+            step = order.step
+            for i in order:  # headings in a row all belong to the text next to them
+                chosen[i] = chosen[i] or (chosen[i - step] and _is_heading(blocks[i]))
+        holder = os.path.commonprefix([b.path[:-1] for b, is_chosen in zip(blocks, chosen) if is_chosen])
+    return [b for b in blocks if b.path[: len(holder)] == holder]
 
 
 def main_text(html: str | None) -> str:
