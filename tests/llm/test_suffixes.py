@@ -25,3 +25,16 @@ def test_planted_passages(spark):
     assert {r.doc_id: (r.start_word, r.end_word) for r in rows} == expected and len(rows) == len(expected)
     assert all(r.other_doc_id != r.doc_id and r.other_doc_id % 4 == r.doc_id % 4 for r in rows)
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def _spans(spark, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return {(r.doc_id, r.start_word, r.end_word): r for r in repeated_passages(docs).collect()}
+
+
+def test_passages_that_end_in_a_common_line(spark):
+    rnd = random.Random(3)
+    line = _words(rnd, 40)
+    passages = [_words(rnd, 11) + line for _ in range(20)]
+    texts = [_words(rnd, 30) + p + _words(rnd, 30) for p in passages * 2] + [_words(rnd, 9) + line + _words(rnd, 9) for _ in range(100)]
+    assert set(_spans(spark, texts)) == {(i, 30, 81) for i in range(40)}

@@ -1,11 +1,10 @@
-"""Passages repeated word for word in several documents, by a sparse suffix array.
-
-Only suffixes that begin at a minimiser are kept: of every 35 neighbouring runs of 16 words, the
-one with the smallest hash. Any 50 shared words hold such a run whole, at the same place in both
-documents. Suffixes whose first run occurs once are left out; the others are sorted by the words
-that follow, so those with the longest common beginning are neighbours. Neighbours are compared and
-the match is extended to the left and right, up to 66 words at a time; the suffixes further along
-a longer passage carry on from there.
+"""Passages repeated word for word in several documents, by hashes of every stretch that can be shared.
+
+Only stretches around a minimiser are looked at: of every 35 neighbouring runs of 16 words, the one
+with the smallest hash. Any 50 shared words hold such a run whole, at the same place in both
+documents. All stretches of 50 words that hold a run which occurs in several documents are sorted by
+their hash; those that are equal are neighbours then, and each document is linked to the one before
+it. Stretches that follow each other make up the passage.
 """
 
 from __future__ import annotations
@@ -23,13 +22,13 @@ from tokolens.llm.words import run_hashes, window_minima, word_hashes
 from tokolens.plans.stages import StageStore
 
 RUN = 16
-SUFFIX = "doc_id long, at int, before binary, after binary"
+STRETCH = "stretch long, doc_id long, at long"
 SPAN = "doc_id long, start_word int, end_word int, other_doc_id long"
-COLUMNS = ["doc_id", "at", "before", "after"]
+COLUMNS = ["stretch", "doc_id", "at"]
 
 
 def _starts(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and run hashes of the text's suffixes, the first of those that begin alike."""
+    """Positions and hashes of the text's minimisers, the first of those that are alike."""
     runs = run_hashes(words, RUN)
     at = window_minima(runs, min_words - RUN + 1)
     keys, first = np.unique(runs[at], return_index=True)
@@ -46,11 +45,8 @@ def suffix_keys(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, key long")
 
 
-def suffixes(docs: DataFrame, min_words: int, context: int) -> DataFrame:
-    """The suffixes of ``docs`` whose run is in the document's ``keys``, with the words around their start.
-
-    A word is four bytes of its hash; ``before`` runs backwards from the start.
-    """
+def stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """Hash and place of every stretch of ``min_words`` that holds a run of the document's ``keys``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,43 +54,60 @@ def suffixes(docs: DataFrame, min_words: int, context: int) -> DataFrame:
                 words = word_hashes(batch["text"][row].as_py())
                 at, keys = _starts(words, min_words)
                 at = at[np.isin(keys, batch["keys"][row].values.to_numpy())]
-                short = words.astype(">u4")
-                yield pa.record_batch([
-                    pa.array(np.full(len(at), batch["doc_id"][row].as_py(), np.int64)),
-                    pa.array(at.astype(np.int32)),
-                    pa.array([short[max(0, i - context) : i][::-1].tobytes() for i in at], pa.binary()),
-                    pa.array([short[i : i + context].tobytes() for i in at], pa.binary()),
-                ], COLUMNS)
+                hashes = run_hashes(words, min_words)
+                steps = np.zeros(len(words) + 1, np.int64)
+                np.add.at(steps, np.maximum(at - (min_words - RUN), 0), 1)
+                np.add.at(steps, at + 1, -1)
+                places = np.flatnonzero(np.cumsum(steps)[: len(hashes)])
+                ids = np.full(len(places), batch["doc_id"][row].as_py(), np.int64)
+                yield pa.record_batch([pa.array(hashes[places].view(np.int64)), pa.array(ids), pa.array(places)], COLUMNS)
 
-    return docs.mapInArrow(run, SUFFIX)
+    return docs.mapInArrow(run, STRETCH)
 
 
-def _common_words(a: bytes, b: bytes) -> int:
-    n = min(len(a), len(b)) // 4
-    differ = np.flatnonzero(np.frombuffer(a, np.uint32, n) != np.frombuffer(b, np.uint32, n))
-    return int(differ[0]) if len(differ) else n
+def _link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of shared stretches, each with the document before (or after) it that has the same one.
 
-
-def _compare_neighbours(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Spans that sorted neighbours share, and the first and last suffix, whose neighbours are elsewhere."""
-    last, ends = None, []
+    Input is sorted. The first and last document of a task, whose neighbours may be elsewhere, are
+    also returned as they came, with their ``stretch``.
+    """
+    held, last = [np.empty(0, np.int64)] * 3, None
     for batch in chain(batches, [None]):
-        spans = []
-        for row in zip(*(batch[c].to_pylist() for c in COLUMNS)) if batch is not None else ():
-            if last is None:
-                ends.append(row)
-            elif last[0] != row[0]:
-                left, right = _common_words(last[2], row[2]), _common_words(last[3], row[3])
-                if left + right >= min_words:
-                    spans += [(a[0], a[1] - left, a[1] + right, b[0]) for a, b in ((last, row), (row, last))]
-            last = row
-        if batch is None and last is not None:
-            ends.append(last)
-        rows = [(*span, None, None, None) for span in spans]
-        rows += [(doc_id, None, None, None, *rest) for doc_id, *rest in (ends if batch is None else ())]
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-        names = ["doc_id", "start_word", "end_word", "other_doc_id", *COLUMNS[1:]]
-        yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+        if batch is not None:
+            held = [np.concatenate([old, batch[c].to_numpy()]) for old, c in zip(held, COLUMNS)]
+        stretch, doc, at = held
+        if not len(at):
+            continue
+        first = np.flatnonzero(np.concatenate([[True], (stretch[1:] != stretch[:-1]) | (doc[1:] != doc[:-1])]))
+        bounds, keys, docs = np.append(first, len(at)), stretch[first], doc[first]
+        follows = np.concatenate([[last is not None and last[0] == keys[0]], keys[1:] == keys[:-1]])
+        shared = follows | np.append(follows[1:], False)
+        other = np.where(follows, np.concatenate([[last[1] if last else 0], docs[:-1]]), np.append(docs[1:], 0))
+        done = len(first) - (batch is not None)  # what follows the last one is not known yet
+        member = np.repeat(np.arange(len(first)), np.diff(bounds))[: bounds[done]]
+        rows = np.flatnonzero(shared[member])
+        edge = np.flatnonzero(((member == 0) & (last is None)) | ((member == done - 1) & (batch is None)))
+        yield pa.record_batch([
+            pa.array([None] * len(rows), pa.int64()), pa.array(doc[rows]), pa.array(at[rows]), pa.array(other[member[rows]]),
+        ], [*COLUMNS, "other_doc_id"])
+        if len(edge):
+            nothing = pa.array([None] * len(edge), pa.int64())
+            yield pa.record_batch([*(pa.array(column[edge]) for column in held), nothing], [*COLUMNS, "other_doc_id"])
+        if done:
+            last = keys[done - 1], docs[done - 1]
+        held = [column[bounds[done] :] for column in held]
+
+
+def _join_stretches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Spans of stretches that follow each other and are shared with the same document; input is sorted."""
+    for batch in batches:
+        doc, other, at = (batch[c].to_numpy() for c in ("doc_id", "other_doc_id", "at"))
+        breaks = (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]) | (at[1:] > at[:-1] + 1)
+        first = np.flatnonzero(np.concatenate([np.ones(min(1, len(at)), bool), breaks]))
+        end = at[np.append(first[1:], len(at))[: len(first)] - 1] + min_words
+        yield pa.record_batch([
+            pa.array(doc[first]), pa.array(at[first].astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(other[first]),
+        ], ["doc_id", "start_word", "end_word", "other_doc_id"])
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
@@ -121,12 +134,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     keys = store.put("keys", suffix_keys(texts, min_words))
     repeated = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
     wanted = salted_join(keys, repeated, "key", F.col("doc_id")).groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    found = suffixes(texts.join(store.put("wanted", wanted), "doc_id"), min_words, min_words + RUN)
-    found = store.put("suffixes", found)
-    schema = f"{SPAN}, at int, before binary, after binary"
-    ordered = found.repartitionByRange("after", "before", "doc_id").sortWithinPartitions("after", "before", "doc_id")
-    compared = store.put("compared", ordered.mapInArrow(lambda x: _compare_neighbours(x, min_words), schema))
-    ends = compared.filter("start_word is null").select(COLUMNS)  # two rows for each task
-    ends = ends.repartition(1).sortWithinPartitions("after", "before", "doc_id")
-    spans = compared.union(ends.mapInArrow(lambda x: _compare_neighbours(x, min_words), schema))
-    return merge_spans(spans.filter("start_word is not null").select("doc_id", "start_word", "end_word", "other_doc_id"))
+    found = store.put("stretches", stretches(texts.join(store.put("wanted", wanted), "doc_id"), min_words))
+    schema = f"{STRETCH}, other_doc_id long"
+    ordered = found.repartitionByRange("stretch", "doc_id").sortWithinPartitions(*COLUMNS)
+    linked = store.put("linked", ordered.mapInArrow(_link_neighbours, schema))
+    ends = linked.filter("stretch is not null").select(COLUMNS)  # two documents for each task
+    ends = ends.repartition(1).sortWithinPartitions(*COLUMNS)
+    places = linked.union(ends.mapInArrow(_link_neighbours, schema)).filter("stretch is null")
+    places = places.select("doc_id", "other_doc_id", "at").repartition("doc_id").sortWithinPartitions("doc_id", "other_doc_id", "at")
+    return merge_spans(places.mapInArrow(lambda x: _join_stretches(x, min_words), SPAN))
