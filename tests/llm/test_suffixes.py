@@ -38,3 +38,9 @@ def test_passages_that_end_in_a_common_line(spark):
     passages = [_words(rnd, 11) + line for _ in range(20)]
     texts = [_words(rnd, 30) + p + _words(rnd, 30) for p in passages * 2] + [_words(rnd, 9) + line + _words(rnd, 9) for _ in range(100)]
     assert set(_spans(spark, texts)) == {(i, 30, 81) for i in range(40)}
+
+
+def test_every_place_of_a_passage(spark):
+    rnd = random.Random(5)
+    passage, gap = _words(rnd, 60), _words(rnd, 20)
+    assert set(_spans(spark, [passage + gap + passage, gap[:5] + passage])) == {(0, 0, 60), (0, 80, 140), (1, 5, 65)}

@@ -28,17 +28,16 @@ COLUMNS = ["stretch", "doc_id", "at"]
 
 
 def _starts(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the text's minimisers, the first of those that are alike."""
+    """Positions and hashes of all the text's minimisers."""
     runs = run_hashes(words, RUN)
     at = window_minima(runs, min_words - RUN + 1)
-    keys, first = np.unique(runs[at], return_index=True)
-    return at[first], keys.view(np.int64)
+    return at, runs[at].view(np.int64)
 
 
 def suffix_keys(docs: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_starts(word_hashes(text.as_py()), min_words)[1] for text in batch["text"]]
+            found = [np.unique(_starts(word_hashes(text.as_py()), min_words)[1]) for text in batch["text"]]
             ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, found)))
             yield pa.record_batch({"doc_id": pa.array(ids), "key": pa.array(np.concatenate([*found, np.empty(0, np.int64)]))})
 
@@ -126,13 +125,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Returns ``doc_id``, ``start_word`` and ``end_word`` (exclusive, counted in words from 0) and the
     ``other_doc_id`` of a document with the same words. Case of ASCII letters and white space do not
-    count. A passage that a document itself repeats is reported at its first place. Null, empty and
+    count. A passage that a document itself repeats is reported at each of its places. Null, empty and
     short texts have none; an empty table gives an empty result.
     """
     store = StageStore.new_run(docs.sparkSession, "suffixes")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     keys = store.put("keys", suffix_keys(texts, min_words))
-    repeated = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    repeated = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("key")
     wanted = salted_join(keys, repeated, "key", F.col("doc_id")).groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     found = store.put("stretches", stretches(texts.join(store.put("wanted", wanted), "doc_id"), min_words))
     schema = f"{STRETCH}, other_doc_id long"
