@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokolens.llm import (
+    divergence,
     exact_dedup,
     language_id,
+    lines,
     main_text,
     mixing,
     packing,
     passages,
     quality,
+    ranking,
     simhash,
     suffixes,
     vector_search,
@@ -85,3 +88,19 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best others for every fiftieth vector of ``embeddings``, by exact inner product."""
     return vector_search.top_k(_table(spark, base_dir, "embeddings"), F.pmod("vec_id", F.lit(50)) == 0, 5)
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each text of ``benchmark`` best, by their terms."""
+    return ranking.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), 20)
+
+
+def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its lines, those dropped as another document keeps them, and a digest of the text that is left."""
+    kept = lines.drop_shared_lines(_table(spark, base_dir, "documents"), min_chars=20, min_docs=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and each one's most typical words."""
+    return divergence.source_divergence(_table(spark, base_dir, "documents"), min_docs=30, smoothing=5, top_terms=50)
