@@ -7,7 +7,7 @@ from tests.llm.tables import assert_equals_sql, documents
 from tokolens.llm.divergence import source_divergence
 
 
-@pytest.mark.parametrize("scale,block_entries", [("sf0.01", 1 << 18), ("odd", 500)])
+@pytest.mark.parametrize("scale,block_entries", [("sf0.01", 1 << 15), ("odd", 500)])
 def test_equals_sql(spark, scale, block_entries):
     docs = documents(spark, scale)
     assert_equals_sql(source_divergence(docs, block_entries=block_entries), "source_divergence", documents=docs)

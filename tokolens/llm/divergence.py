@@ -76,7 +76,7 @@ def block_distances(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def source_divergence(
-    docs: DataFrame, min_docs: int = 30, smoothing: int = 5, top_terms: int = 50, *, block_entries: int = 1 << 18
+    docs: DataFrame, min_docs: int = 30, smoothing: int = 5, top_terms: int = 50, *, block_entries: int = 1 << 15
 ) -> DataFrame:
     """Rows (lang, source, part, item, value, rank): each source's distances and its most typical terms.
 
