@@ -1,5 +1,6 @@
 """Order-insensitive comparison of result tables."""
 
+import datetime
 import math
 
 import pandas as pd
@@ -18,6 +19,8 @@ def _norm_value(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v

@@ -1,15 +1,20 @@
 """Streams count every scrape, however late or wrongly dated (all scrapes are made up for the tests)."""
 
+import duckdb
+import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import snapshots, ts
 from tests.conftest import sf_dir
 from tests.helpers import assert_same_rows
 from tokolens.operators.sales import clean_snapshots, monthly_rollup
+from tokolens.operators.sql import reference_sql
 from tokolens.plans.upsert import RollupTable
 from tokolens.sources import read_snapshots
 from tokolens.streaming import jobs
+from tokolens.streaming.alerts import DAY, decided_pauses, silent_listing_alerts_stream
 from tokolens.streaming.changelog import BatchTable
 
 
@@ -89,3 +94,42 @@ def test_upsert_equals_batch_job_and_can_be_repeated(spark, tmp_path):
     for number in [*numbers, numbers[-1]]:
         table.apply_batch(whole.filter(quarter == number), number)
     assert_same_rows(table.current().toPandas(), monthly_rollup(clean_snapshots(whole)).toPandas())
+
+
+def test_many_batches_at_once_store_what_single_ones_do(spark, tmp_path):
+    whole = read_snapshots(spark, sf_dir("sf0.001")).filter("scraper_timestamp < '2020-01-01'")
+    numbered = whole.withColumn("batch", F.month("ingested_at") + 12 * F.year("ingested_at").cast("long"))
+    numbers = sorted(row[0] for row in numbered.select("batch").distinct().collect())
+    once, singly = RollupTable(spark, str(tmp_path / "once")), RollupTable(spark, str(tmp_path / "singly"))
+    for _ in range(2):
+        once.apply_batches(numbered, numbers[-1])
+    for number in numbers:
+        singly.apply_batch(numbered.filter(F.col("batch") == number), number)
+    stored = [spark.read.parquet(*table.rollup._parts()).toPandas() for table in (once, singly)]
+    assert stored[0]["batch"].nunique() == len(numbers)
+    assert_same_rows(*stored)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_silent_listings_equal_batch_sql(spark, tmp_path, scale):
+    whole = read_snapshots(spark, sf_dir(scale))
+    if scale == "odd":
+        whole = whole.filter("shop_id % 5 = 0")
+    third = F.ntile(3).over(Window.orderBy("ingested_at"))
+    whole = whole.withColumn("part", third)
+    for part in (1, 2, 3):  # the job stops after each part and restarts
+        whole.filter(F.col("part") == part).drop("part").write.parquet(str(tmp_path / f"landing/part={part}"))
+        found = silent_listing_alerts_stream(spark, str(tmp_path / "landing/*"), str(tmp_path / "state"))
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("snapshots", whole.drop("part").toArrow())
+    assert found.count() > 0
+    assert_same_rows(found.toPandas(), con.sql(reference_sql("silent_listing_alerts")).df())
+
+
+def test_pauses_are_decided_once():
+    times = np.array([0, 10, 55, 101, 300]) * DAY  # 10 to 55 is exactly as long as allowed
+    silent, undecided = decided_pauses(times, 45 * DAY, 146 * DAY)
+    assert (silent // DAY).tolist() == [55, 101] and (undecided // DAY).tolist() == [300]
+    silent, undecided = decided_pauses(times[2:], 45 * DAY, 99 * DAY)
+    assert not len(silent) and len(undecided) == 3

@@ -1,13 +1,15 @@
 """Title groups against a brute-force union-find, and the category model's held-out accuracy."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests import builders as b
 from tests.conftest import sf_dir
-from tokolens.operators.titles import connected_listings, shared_title_listing_groups, title_category_model
-from tokolens.sources import read_listing_history
+from tokolens.operators.titles import connected_listings, shared_title_listing_groups, title_category_model, title_key
+from tokolens.plans import queries
+from tokolens.sources import read_listing_history, read_reseller_listings
 
 
 def _union_find(edges):
@@ -59,3 +61,17 @@ def test_category_model_held_out_accuracy(spark):
     acc = held.agg(F.avg((F.col("predicted_parent") == F.col("known_parent")).cast("double"))).first()[0]
     assert acc >= 0.85
     assert pred.count() == pred.select("item_id", "name").distinct().count()
+
+
+def test_groups_across_sellers_and_resellers(spark):
+    base = sf_dir("sf0.001")
+    rows = read_listing_history(spark, base).unionByName(read_reseller_listings(spark, base))
+    found = {r.item_id: r for r in queries.shared_title_listing_groups(spark, base).collect()}
+    rows = rows.select("item_id", "shop_id", title_key("name").alias("title")).distinct().toPandas()
+    labels = _union_find(rows.dropna()[["item_id", "title"]].itertuples(index=False))
+    sizes = Counter(labels.values())
+    shops = {}
+    for row in rows.itertuples():
+        shops.setdefault(labels.get(row.item_id), set()).add(row.shop_id)
+    expected = {item: (item, group, sizes[group], len(shops[group])) for item, group in labels.items() if sizes[group] > 1}
+    assert expected and {item: tuple(row) for item, row in found.items()} == expected

@@ -114,3 +114,35 @@ def top_shops_by_province(directory: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("rank_in_province") <= k)
         .select("provinsi", "rank_in_province", "shop_id", "annual_turnover", "umkm")
     )
+
+
+def market_totals(sales: DataFrame, shops: DataFrame) -> DataFrame:
+    """Units, revenue, listings and shops by province, category level and month, with all subtotals.
+
+    ``all_provinces``, ``category_levels`` and ``all_months`` tell what a row sums over; the columns summed
+    over are NULL, as a missing province or category may be too. A sale counts once in each province of its
+    shop, and once where provinces are summed over. Shops without a profile drop out.
+
+    Totals are taken per listing first, then per shop, then over shops, so that listings and shops are counted
+    as rows and need no distinct counts, and no total gathers its rows in one task.
+    """
+    provinces = shop_provinces(shops)
+    everywhere = sales.join(provinces, "shop_id", "left_semi").withColumns(
+        {"all_provinces": F.lit(True), "provinsi": F.lit(None).cast("string")}
+    )
+    each = sales.join(provinces, "shop_id").withColumn("all_provinces", F.lit(False))
+    place, figures = ["all_provinces", "provinsi"], {"m_sold_adj_final": "units", "omset": "revenue"}
+    columns = [*place, *CATEGORY, "yearmonth", "shop_id", "item_id", *figures]
+    rows = each.select(columns).unionByName(everywhere.select(columns))
+    by_listing = rows.groupBy(*place, *CATEGORY, "yearmonth", "shop_id", "item_id").agg(*[F.sum(c).alias(name) for c, name in figures.items()])
+
+    sets = [[*place, *CATEGORY[:levels], *month, "shop_id", "item_id"] for levels in range(4) for month in ([], ["yearmonth"])]
+    kept = [[F.col(c) for c in names] for names in sets]
+    levels = sum((1 - F.grouping(c) for c in CATEGORY), F.lit(0)).cast("bigint").alias("category_levels")
+    all_months = (F.grouping("yearmonth") == 1).alias("all_months")
+    sums = [F.sum(name).alias(name) for name in figures.values()]
+    dimensions = [*place, *CATEGORY, "yearmonth"]
+    totals = by_listing.groupingSets(kept, *dimensions, "shop_id", "item_id").agg(levels, all_months, *sums)
+    key = [*place, "category_levels", *CATEGORY, "all_months", "yearmonth"]
+    by_shop = totals.groupBy(*key, "shop_id").agg(*sums, F.count(F.lit(1)).alias("n_items"))
+    return by_shop.groupBy(*key).agg(*sums, F.sum("n_items").alias("n_items"), F.count(F.lit(1)).alias("n_shops"))

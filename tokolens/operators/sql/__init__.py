@@ -54,6 +54,19 @@ READS: dict[str, tuple[str, ...]] = {
     "unscreened_shop_turnover": ("prorate_sales", "shops"),
 }
 
+# Reports beside the stages, and what they read.
+REPORTS: dict[str, tuple[str, ...]] = {
+    "listing_lives": ("snapshots",),
+    "title_at_scrape": ("snapshots", "listing_history"),
+    "live_listings_by_day": ("listing_lives",),
+    "listing_survival_curve": ("listing_lives",),
+    "matched_price_index": ("monthly_median_price", "listing_lives"),
+    "market_totals": ("price_clean_sales", "shops"),
+    "snapshot_quarantine_build": ("snapshots",),
+    "silent_listing_alerts": ("snapshots",),
+    "distinct_listings_any_period": ("snapshots",),
+}
+
 _HERE = Path(__file__).parent
 
 
@@ -64,7 +77,7 @@ def stage_sql(stage: str) -> str:
 
 
 def _order(stage: str, seen: dict[str, None]) -> None:
-    for dep in READS.get(stage, ()):
+    for dep in (READS | REPORTS).get(stage, ()):
         if dep not in BASE_TABLES:
             _order(dep, seen)
     seen.setdefault(stage, None)
@@ -72,7 +85,7 @@ def _order(stage: str, seen: dict[str, None]) -> None:
 
 def reference_sql(stage: str) -> str:
     """One DuckDB query computing ``stage`` from the base tables."""
-    if stage not in READS:
+    if stage not in READS | REPORTS:
         raise KeyError(stage)
     order: dict[str, None] = {}
     _order(stage, order)

@@ -1,19 +1,19 @@
-"""Listing titles: groups of listings linked by identical titles, and category from title words."""
+"""Listing titles: the title at each scrape, listings linked by identical titles, and category from title words."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokolens.functions.skew import salted_join
+from tokolens.functions.text import squeezed
 from tokolens.operators.components import connected_components
+from tokolens.operators.series import KEY
 
 
 def title_key(name: Column | str) -> Column:
     """Comparable title: white space runs made one space, ends trimmed, lower case; '' becomes NULL."""
-    col = F.col(name) if isinstance(name, str) else name
-    squeezed = F.regexp_replace(col, r"(?U)\s+", " ")
-    key = F.lower(F.trim(squeezed))
+    key = squeezed(name)
     return F.when(key != "", key)
 
 
@@ -54,6 +54,23 @@ def shared_title_listing_groups(history: DataFrame) -> DataFrame:
     )
 
 
+def title_at_scrape(snapshots: DataFrame, history: DataFrame) -> DataFrame:
+    """Each scrape with the title its listing had: the latest one seen at or before the scrape, else NULL.
+
+    An as-of join in one pass: titles and scrapes of a listing are put in one order by time, and each scrape
+    takes the last title before it. Titles that are NULL or only white space are passed over; of several
+    at the same time the smallest holds. Every scrape stays, repeats included.
+    """
+    title = F.struct(F.min("name").alias("title"), F.col("scraper_timestamp").alias("title_seen_at"))
+    titles = history.filter(title_key("name").isNotNull()).groupBy(*KEY, "scraper_timestamp").agg(title.alias("seen"))
+    scrapes = snapshots.select(*KEY, "scraper_timestamp", F.struct("price", "sold").alias("scrape"))
+    # At the same time titles come first, as they have no scrape and NULLs sort first.
+    both = titles.unionByName(scrapes, allowMissingColumns=True)
+    order = Window.partitionBy(*KEY).orderBy("scraper_timestamp", "scrape").rowsBetween(Window.unboundedPreceding, 0)
+    dated = both.withColumn("seen", F.last("seen", ignorenulls=True).over(order)).filter("scrape is not null")
+    return dated.select(*KEY, "scraper_timestamp", "scrape.*", "seen.*")
+
+
 # Full-width forms U+FF01..U+FF5E fold to ASCII U+0021..U+007E (same order, fixed offset).
 _FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
 _ASCII = "".join(chr(c) for c in range(0x21, 0x7F))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokolens.operators import intake
 from tokolens.plans.job import ALL_STAGES, DirectoryJob
 from tokolens.plans.stages import StageStore
 from tokolens.session import prepare
@@ -11,6 +12,7 @@ from tokolens.sources.tables import (
     LISTING_HISTORY_SCHEMA,
     SHOPS_SCHEMA,
     SNAPSHOTS_SCHEMA,
+    read_snapshots,
     read_typed,
     table_path,
 )
@@ -54,3 +56,14 @@ def resume_directory(spark: SparkSession, base_dir: str, run_dir: str) -> DataFr
     prepare(spark)
     store = StageStore(spark, run_dir, resume=True)
     return DirectoryJob.from_tables(spark, base_dir, store=store, stored=ALL_STAGES).run()
+
+
+def snapshot_quarantine_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the scrapes without faults as one table and all others as another; return the second.
+
+    Both are in a new run folder, as ``accepted`` and ``quarantined``.
+    """
+    store = StageStore.new_run(prepare(spark), "intake")
+    checked = store.put("checked", intake.checked_scrapes(read_snapshots(spark, base_dir)))
+    store.put("accepted", intake.accepted_scrapes(checked))
+    return store.put("quarantined", intake.quarantined_scrapes(checked))

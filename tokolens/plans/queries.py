@@ -7,19 +7,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tokolens.config import DEFAULT, JobConfig
 from tokolens.plans.job import ALL_STAGES, DirectoryJob
 from tokolens.plans.stages import StageStore
 from tokolens.session import checkpoint_dir, prepare
+from tokolens.sources import read_reseller_listings
 
 
-def directory_job(spark: SparkSession, base_dir: str, *, store_all: bool = False, store: StageStore | None = None) -> DirectoryJob:
+def directory_job(
+    spark: SparkSession, base_dir: str, *, store_all: bool = False, store: StageStore | None = None, config: JobConfig = DEFAULT
+) -> DirectoryJob:
     """A directory job over ``base_dir`` that stores its stages in a new run folder."""
     prepare(spark)
     store = store or StageStore.new_run(spark)
     kwargs = {"stored": ALL_STAGES} if store_all else {}
-    return DirectoryJob.from_tables(spark, base_dir, store=store, **kwargs)
+    return DirectoryJob.from_tables(spark, base_dir, store=store, config=config, **kwargs)
 
 
 def _stage(name: str):
@@ -180,11 +186,12 @@ def approx_distinct_listings_by_category_month(spark: SparkSession, base_dir: st
 
 
 def shared_title_listing_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings of all shops, resellers included, that are connected through identical titles."""
     from tokolens.operators import titles
 
     job = _inputs(spark, base_dir)
     checkpoint_dir(spark)  # the iterations checkpoint to the shared folder; fail early without one
-    return titles.shared_title_listing_groups(job.listing_history)
+    return titles.shared_title_listing_groups(job.listing_history.unionByName(read_reseller_listings(spark, base_dir)))
 
 
 def title_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,6 +200,62 @@ def title_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return titles.title_category_model(_inputs(spark, base_dir).listing_history)
 
 
+def title_at_scrape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The title each listing had when its price and sales were scraped."""
+    from tokolens.operators import titles
+
+    job = _inputs(spark, base_dir)
+    return titles.title_at_scrape(job.snapshots, job.listing_history)
+
+
+def live_listings_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings on sale on each day in each top-level category."""
+    from tokolens.operators import lifetimes
+
+    return lifetimes.live_listings_by_day(lifetimes.listing_lives(_inputs(spark, base_dir).snapshots))
+
+
+def listing_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long listings stay on sale, by category."""
+    from tokolens.operators import lifetimes
+
+    lives = lifetimes.listing_lives(_inputs(spark, base_dir).snapshots)
+    return lifetimes.listing_survival_curve(StageStore.new_run(spark, "survival").put("listing_lives", lives))
+
+
+def matched_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly price index per top-level category, over listings seen in both months."""
+    from tokolens.operators import lifetimes, prices
+
+    job = _inputs(spark, base_dir)
+    medians = StageStore.new_run(spark, "price-index").put("monthly_median_price", job.monthly_median_price)
+    return prices.matched_price_index(medians, lifetimes.listing_lives(job.snapshots), job.config)
+
+
+def price_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lasting changes of each listing's price level."""
+    from tokolens.operators import prices
+
+    return prices.price_level_shifts(_inputs(spark, base_dir).snapshots)
+
+
+def distinct_listings_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct listings per category for every span of months, from stored monthly summaries."""
+    from tokolens.operators import approx
+
+    summaries = approx.monthly_listing_summaries(_inputs(spark, base_dir).snapshots)
+    return approx.distinct_listings_any_period(StageStore.new_run(spark, "periods").put("monthly_summaries", summaries))
+
+
+def shop_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shop's revenue in the month after the scrapes end, and in their last month to test the forecast."""
+    from tokolens.operators import forecast
+
+    revenues = forecast.listing_month_revenue(_inputs(spark, base_dir).snapshots)
+    revenues = StageStore.new_run(spark, "forecast").put("listing_month_revenue", revenues)
+    return forecast.shop_revenue_forecast(revenues, ["202101", "202102"])
+
+
 # Reports on the directory job's stages ----------------------------------------------------------
 def approx_peer_fences(spark: SparkSession, base_dir: str) -> DataFrame:
     from tokolens.operators import approx
@@ -264,3 +327,30 @@ def gap_month_sales_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
     job = directory_job(spark, base_dir)
     return gap_model.gap_month_sales_model(job.monthly_rollup, job.prorate_sales, job.impute_gap_sales, job.config)
+
+
+def market_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Screened revenue by province, category level and month, with all subtotals."""
+    from tokolens.operators import market
+
+    job = directory_job(spark, base_dir)
+    return market.market_totals(job.price_clean_sales, job.shops)
+
+
+def turnover_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turnover of each directory shop with its error range."""
+    from tokolens.operators import confidence
+
+    job = directory_job(spark, base_dir)
+    listings = confidence.listing_turnovers(job.price_clean_sales)
+    return confidence.turnover_confidence(job.store.put("listing_turnovers", listings))
+
+
+def directory_limit_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size of the directory under looser and tighter limits on seasonality and lifespan."""
+    from tokolens.operators import sweep
+
+    variances, months = [1.0, 2.0, 3.25, 5.0], [3, 4, 5, 6, 7, 8]
+    loosest = replace(DEFAULT, max_item_variance=max(variances), min_item_months=min(months))
+    job = directory_job(spark, base_dir, config=loosest)
+    return sweep.directory_limit_sweep(job.price_clean_sales, job.item_eligibility, variances, months, job.config)

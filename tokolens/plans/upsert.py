@@ -36,10 +36,18 @@ class RollupTable:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of scrapes (no change when ``batch_id`` has been applied before)."""
-        if self.rollup.has(batch_id):
+        self.apply_batches(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    def apply_batches(self, scrapes: DataFrame, last_id: int) -> None:
+        """Merge many batches at once, as when the table is set up or a job has missed some days.
+
+        ``scrapes`` has a column ``batch`` with numbers up to ``last_id``. What is stored is the same as after
+        applying them one after another: a listing-month has its rows as of every batch that touched it.
+        """
+        if last_id <= self.rollup.latest():
             return
-        name = f"batch={batch_id:012d}"
-        by_month = batch.withColumn(MONTH, month_key("scraper_timestamp"))
+        name = f"batch={last_id:012d}"
+        by_month = scrapes.withColumn(MONTH, month_key("scraper_timestamp"))
         self.received.put(name, by_month.repartition(MONTH, F.pmod(F.xxhash64("item_id"), F.lit(16))), partition_by=(MONTH,))
         own = self._months(name)
         if not own:
@@ -47,9 +55,12 @@ class RollupTable:
         earlier = [self._months(other) for other in self.received.folders(self.received.root) if other < name]
         paths = [found[month] for found in [own, *earlier] for month in own if month in found]
         new = self.spark.read.parquet(*own.values())
-        touched = new.select(*KEY, month_key("scraper_timestamp").alias("yearmonth")).distinct()
-        scrapes = clean_snapshots(self.spark.read.parquet(*paths)).join(touched, LISTING_MONTH, "left_semi")
-        self.rollup.write_batch(monthly_rollup(scrapes).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        touched = new.select(*KEY, month_key("scraper_timestamp").alias("yearmonth"), F.col("batch").alias("as_of")).distinct()
+        so_far = clean_snapshots(self.spark.read.parquet(*paths)).join(touched, LISTING_MONTH).filter("batch <= as_of")
+        # The roll-up sees a listing's month as of each batch as a month of its own.
+        rows = monthly_rollup(so_far.withColumn("yearmonth", F.concat_ws("/", "yearmonth", "as_of")))
+        month, as_of = (F.split_part("yearmonth", F.lit("/"), F.lit(part)) for part in (1, 2))
+        self.rollup.write_batch(rows.withColumns({"yearmonth": month, "batch": as_of.cast("long")}), last_id)
 
     def current(self) -> DataFrame:
         return self.rollup.current().drop("batch")

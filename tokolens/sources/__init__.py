@@ -1,4 +1,4 @@
-"""Typed reads of the three scraper inputs."""
+"""Typed reads of the scraper inputs."""
 
 from tokolens.sources.tables import (
     LISTING_HISTORY_SCHEMA,
@@ -6,6 +6,7 @@ from tokolens.sources.tables import (
     SNAPSHOTS_SCHEMA,
     SchemaMismatchError,
     read_listing_history,
+    read_reseller_listings,
     read_shops,
     read_snapshots,
     read_typed,
@@ -18,6 +19,7 @@ __all__ = [
     "SNAPSHOTS_SCHEMA",
     "SchemaMismatchError",
     "read_listing_history",
+    "read_reseller_listings",
     "read_shops",
     "read_snapshots",
     "read_typed",

@@ -138,5 +138,10 @@ def read_listing_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_typed(spark, table_path(base_dir, "listing_history"), LISTING_HISTORY_SCHEMA)
 
 
+def read_reseller_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scrapes of resellers' listings, which have the columns of the listing history."""
+    return read_typed(spark, table_path(base_dir, "reseller_listings"), LISTING_HISTORY_SCHEMA)
+
+
 def read_shops(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_typed(spark, table_path(base_dir, "shops"), SHOPS_SCHEMA)

@@ -33,8 +33,10 @@ class BatchTable:
         self.merge, self.compact_every = merge, compact_every
         self.store = StageStore(spark, path, resume=True)
 
-    def has(self, batch_id: int) -> bool:
-        return self.store.complete_path(f"batch={batch_id:012d}") is not None
+    def latest(self) -> int:
+        """Number of the latest committed batch, -1 before the first one."""
+        names = (name for name in reversed(self.store.folders(self.store.root)) if name.startswith("batch="))
+        return next((int(name[6:]) for name in names if self.store.complete_path(name)), -1)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of batch ``batch_id``; a batch that is already there stays as it is."""
