@@ -6,8 +6,18 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from tokolens.plans.job import ALL_STAGES, DirectoryJob
 from tokolens.plans.queries import shop_directory_build
+from tokolens.plans.ingest import ingest_tables
 from tokolens.plans.stages import StageExistsError, StageStore
-from tokolens.sources import SNAPSHOTS_SCHEMA, SchemaMismatchError, read_typed, table_path
+from tokolens.sources import (
+    SNAPSHOTS_SCHEMA,
+    SchemaMismatchError,
+    read_listing_history,
+    read_reseller_listings,
+    read_shops,
+    read_snapshots,
+    read_typed,
+    table_path,
+)
 from tokolens.sources.tables import LISTING_HISTORY_SCHEMA, SHOPS_SCHEMA
 
 
@@ -89,3 +99,16 @@ def test_directory_build_stores_every_stage(spark, monkeypatch):
     monkeypatch.setattr(StageStore, "new_run", lambda *args: stores.append(new_run(*args)) or stores[-1])
     shop_directory_build(spark, sf_dir("odd"))
     assert set(stores[0].written) == set(ALL_STAGES) - {"snapshots", "listing_history", "shops"}
+
+
+def test_ingested_tables_serve_the_jobs(spark, tmp_path):
+    raw = sf_dir("sf0.001")
+    ingest_tables(spark, raw, str(tmp_path / "typed"))
+    for read in (read_snapshots, read_listing_history, read_reseller_listings, read_shops):
+        typed, before = read(spark, str(tmp_path / "typed")), read(spark, raw)
+        assert typed.exceptAll(before).count() == before.exceptAll(typed).count() == 0
+    snaps = read_snapshots(spark, raw)
+    snaps.write.parquet(str(tmp_path / "raw/snapshots.parquet"))
+    snaps.drop("sold").write.mode("append").parquet(str(tmp_path / "raw/snapshots.parquet"))
+    with pytest.raises(SchemaMismatchError):
+        ingest_tables(spark, str(tmp_path / "raw"), str(tmp_path / "other"))

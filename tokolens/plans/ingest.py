@@ -20,6 +20,7 @@ from tokolens.sources.tables import (
 _SCHEMAS = {
     "snapshots": SNAPSHOTS_SCHEMA,
     "listing_history": LISTING_HISTORY_SCHEMA,
+    "reseller_listings": LISTING_HISTORY_SCHEMA,
     "shops": SHOPS_SCHEMA,
 }
 
@@ -35,6 +36,16 @@ def ingest_table(spark: SparkSession, base_dir: str, name: str, store: StageStor
     return store.put(name, typed)
 
 
+def ingest_tables(spark: SparkSession, raw_dir: str, base_dir: str) -> None:
+    """Check every file of the raw tables in ``raw_dir`` once, and write them typed to ``base_dir`` for all later jobs.
+
+    Fails on a file that lacks a declared column, and on a table that ``base_dir`` already has.
+    """
+    prepare(spark)
+    for name, schema in _SCHEMAS.items():
+        read_typed(spark, table_path(raw_dir, name), schema).write.parquet(table_path(base_dir, name))
+
+
 def snapshot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_table(spark, base_dir, "snapshots")
 

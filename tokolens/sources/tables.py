@@ -3,7 +3,10 @@
 Parquet readers silently return NULL for a declared column that a file lacks, and Spark casts
 some types on read. A job that sizes shops by revenue must not run on such data, so ``read_typed``
 checks the files' own schema first and fails on any column that is missing or of another type.
-Every file is checked for missing columns; a file with another type fails when it is read.
+Every file is checked for missing columns; a file with another type fails when it is read. That check
+opens each file, so it belongs to ingestion (``tokolens.plans.ingest.ingest_tables``), which writes tables
+whose files all have the declared columns. The readers of single tables (``read_snapshots`` and the
+others), which every job uses, only compare the table's schema.
 Only lossless widenings (int to bigint, float to double) are accepted; the values are then cast to
 the declared type inside the scan's projection.
 """
@@ -107,8 +110,12 @@ def _files_lacking(spark: SparkSession, files: list[str], columns: list[str]) ->
     return spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks).mapInPandas(run, "file string, column string")
 
 
-def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet at ``path`` as exactly the columns of ``schema``; fail on a missing or mistyped column."""
+def read_typed(spark: SparkSession, path: str, schema: StructType, every_file: bool = True) -> DataFrame:
+    """Read Parquet at ``path`` as exactly the columns of ``schema``; fail on a missing or mistyped column.
+
+    Without ``every_file`` the schema of the table stands for all its files, as is right for a table that one
+    job wrote.
+    """
     raw = spark.read.parquet(path)
     found = {f.name: f.dataType for f in raw.schema.fields}
     problems = []
@@ -122,7 +129,7 @@ def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             )
     if problems:
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
-    files = raw.inputFiles()
+    files = raw.inputFiles() if every_file else []
     if len(files) > 1:  # the schema above is that of one file
         lacking = _files_lacking(spark, files, schema.names).take(10)
         if lacking:
@@ -131,17 +138,17 @@ def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_typed(spark, table_path(base_dir, "snapshots"), SNAPSHOTS_SCHEMA)
+    return read_typed(spark, table_path(base_dir, "snapshots"), SNAPSHOTS_SCHEMA, every_file=False)
 
 
 def read_listing_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_typed(spark, table_path(base_dir, "listing_history"), LISTING_HISTORY_SCHEMA)
+    return read_typed(spark, table_path(base_dir, "listing_history"), LISTING_HISTORY_SCHEMA, every_file=False)
 
 
 def read_reseller_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scrapes of resellers' listings, which have the columns of the listing history."""
-    return read_typed(spark, table_path(base_dir, "reseller_listings"), LISTING_HISTORY_SCHEMA)
+    return read_typed(spark, table_path(base_dir, "reseller_listings"), LISTING_HISTORY_SCHEMA, every_file=False)
 
 
 def read_shops(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_typed(spark, table_path(base_dir, "shops"), SHOPS_SCHEMA)
+    return read_typed(spark, table_path(base_dir, "shops"), SHOPS_SCHEMA, every_file=False)
