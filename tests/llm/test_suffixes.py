@@ -44,3 +44,12 @@ def test_every_place_of_a_passage(spark):
     rnd = random.Random(5)
     passage, gap = _words(rnd, 60), _words(rnd, 20)
     assert set(_spans(spark, [passage + gap + passage, gap[:5] + passage])) == {(0, 0, 60), (0, 80, 140), (1, 5, 65)}
+
+
+def test_links_of_adjoining_passages(spark):
+    rnd = random.Random(6)
+    p, q, r = (_words(rnd, 60) for _ in range(3))
+    spans = _spans(spark, [p + q, r + q, p, r])
+    assert {key: row.other_doc_ids for key, row in spans.items()} == {
+        (0, 0, 120): [1, 2], (1, 0, 120): [0, 3], (2, 0, 60): [0], (3, 0, 60): [1]
+    }

@@ -110,21 +110,24 @@ def _join_stretches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterat
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
-    """Overlapping and touching spans of a document as one, with one of the documents that share it."""
+    """Overlapping and touching spans of a document as one, with all documents that they were linked to."""
     order = Window.partitionBy("doc_id").orderBy("start_word", "end_word", "other_doc_id")
     reach = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("start_word") <= reach, 0).otherwise(1)
     passages = spans.distinct().withColumn("begins", begins).withColumn("passage", F.sum("begins").over(order))
+    others = F.sort_array(F.collect_set("other_doc_id"))
     return passages.groupBy("doc_id", "passage").agg(
-        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("other_doc_id").alias("other_doc_id")
-    ).drop("passage")
+        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), others.alias("other_doc_ids")
+    ).select("doc_id", "start_word", "end_word", F.get("other_doc_ids", F.lit(0)).alias("other_doc_id"), "other_doc_ids")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of ``min_words`` or more that also stand in another document, one row for each.
 
-    Returns ``doc_id``, ``start_word`` and ``end_word`` (exclusive, counted in words from 0) and the
-    ``other_doc_id`` of a document with the same words. Case of ASCII letters and white space do not
+    Returns ``doc_id``, ``start_word`` and ``end_word`` (exclusive, counted in words from 0), and in
+    ``other_doc_ids`` documents that share the passage or parts of it (the smallest one also as
+    ``other_doc_id``). Each document is linked to its neighbours among those with the same words, so the links
+    connect all of them, and a passage of very many documents takes few links for each. Case of ASCII letters and white space do not
     count. A passage that a document itself repeats is reported at each of its places. Null, empty and
     short texts have none; an empty table gives an empty result.
     """
