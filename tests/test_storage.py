@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from tokolens.plans.ingest import ingest_tables
 from tokolens.plans.job import ALL_STAGES, DirectoryJob
 from tokolens.plans.queries import shop_directory_build
-from tokolens.plans.ingest import ingest_tables
 from tokolens.plans.stages import StageExistsError, StageStore
 from tokolens.sources import (
     SNAPSHOTS_SCHEMA,
@@ -28,6 +28,18 @@ def test_stage_is_write_once(spark):
         store.put("s", spark.range(3))
 
 
+def test_only_own_tables_are_discarded(spark):
+    first = StageStore.new_run(spark, "t")
+    first.put("a", spark.range(3))
+    second = StageStore(spark, first.root, resume=True)
+    second.put("a", spark.range(3))
+    second.put("b", spark.range(3))
+    second.discard("a", "b", "c")
+    assert second.folders(first.root) == ["a"] and first.read("a").count() == 3
+    first.discard(*first.written)
+    assert not second.folders(first.root)
+
+
 def test_partial_attempt_is_ignored_and_rebuilt(spark):
     store = StageStore.new_run(spark, "t")
     conf = spark.sparkContext._jsc.hadoopConfiguration()

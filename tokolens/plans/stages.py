@@ -3,7 +3,7 @@
 Every stage of the directory job can be stored as a Parquet table under a run folder, which cuts
 the plan's lineage (later stages read the stored files) and lets a stopped run resume. A stage is
 written into an attempt folder ``<root>/<stage>/attempt-<n>``; it is complete when Spark's job
-commit has written ``_SUCCESS`` there. Nothing is ever overwritten or deleted:
+commit has written ``_SUCCESS`` there. Nothing is overwritten, and only ``discard`` deletes anything:
 
 * writing a stage that already has a complete attempt fails (``StageExistsError``), unless the
   store was opened to resume, in which case the complete attempt is read instead;
@@ -115,3 +115,9 @@ class StageStore:
         self._write(df, target, partition_by)
         self.written.append(stage)
         return self.spark.read.parquet(target)
+
+    def discard(self, *stages: str) -> None:
+        """Delete stage tables that this store has written and nothing reads any more; others stay."""
+        for stage in set(stages) & set(self.written):
+            self._fs(self.root).delete(self._path(f"{self.root}/{stage}"), True)
+            self.written.remove(stage)
