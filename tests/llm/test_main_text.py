@@ -1,5 +1,7 @@
 """Main text of pages of several layouts, with and without an article element, and odd pages."""
 
+import time
+
 import pytest
 
 from tokolens.llm.main_text import extract_main_text, main_text
@@ -54,6 +56,30 @@ def test_long_comments_in_an_article_are_left_out():
     assert main_text(f"<article>{BODY}<div id=comments>{comments}</div></article>") == WANTED
 
 
+@pytest.mark.parametrize("name", ["werbung", "kommentare", "commentaires", "menú principal", "anuncio-3", "relatedPosts", "cookie-hinweis", "page-header"])
+def test_surroundings_in_an_article(name):
+    assert main_text(f'<article>{BODY}<div class="{name}"><p>Something else, which is not of the text.</p></div></article>') == WANTED
+
+
+@pytest.mark.parametrize("name", ["notice-of-recipe", "related-work", "menu-of-the-day", "adscript", "social-history"])
+def test_sections_named_after_what_they_tell(name):
+    assert main_text(f'<article>{BODY}<section class="{name}"><p>More of the text.</p></section></article>') == f"{WANTED}\nMore of the text."
+
+
+@pytest.mark.parametrize("first,second", [("a", "a"), ("a", "b"), ("part one", "part two")])
+def test_all_articles_of_a_page(first, second):
+    page = f'<article class="{first}">{BODY}</article><div>Between.</div><article class="{second}"><p>A second text, which is as good.</p></article>'
+    teaser = '<article class="card"><a href="/x">Another page, of which this is the title</a></article>'
+    assert main_text(f"<body>{AROUND}{page}{teaser}{AFTER}") == f"{WANTED}\nA second text, which is as good."
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class=ad>", "<b>", "<li><ul>", "<a href=x>", "<article>", "<div></section></i>"])
+def test_time_grows_with_the_page(tag):
+    start = time.process_time()
+    assert main_text(f"{tag}Some text, and more. " * 100_000)
+    assert time.process_time() - start < 30
+
+
 def test_title_and_short_sections_beside_the_text():
     long = "Words of the text, and more of them, up to its end. " * 8
     page = f"<div class=post><h1>Title</h1><div class=entry><p>{long}</p><p>{long}</p></div><div class=end><p>Short.</p></div></div>"

@@ -3,19 +3,22 @@
 A page is cut into blocks (paragraphs, headings, list items, cells), each with the path of tags
 from the root to it. For every path of the page, text length per block and punctuation per block
 are summed up, smoothed over neighbouring blocks in page order and multiplied. Paths whose fused
-value is high enough hold the content; an ``article`` or ``main`` element weighs more. The element
-that holds the best path is then taken whole, so that headings and short paragraphs stay.
+value is high enough hold the content; an ``article`` or ``main`` element weighs more. The elements
+that hold these paths are then taken whole, so that headings and short paragraphs stay.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, reader comments, scripts and styles are
-left out before, by their tags, roles and class names. Names and form tags also stand on wrappers of
-the content, so they only count where they hold a small part of the page's text.
+left out before, by their tags, roles and class names (English, German, French, Spanish). A name
+only tells if it says nothing else: ``related-posts`` does, ``related-work`` doesn't. Such names and
+form tags also stand on wrappers of the content, so they only count where they hold a small part of
+the page's text.
+
+The time grows in proportion to the page, however deep its elements are nested.
 """
 
 from __future__ import annotations
 
-import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -23,10 +26,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Elements that never hold content.
-LEFT_OUT = set("head script style noscript template nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split())
+LEFT_OUT = set("head title script style noscript template nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split())
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that run within a line of text; all others begin a block.
@@ -35,22 +37,49 @@ INLINE = set(
 )
 # Elements whose end tag may be missing: a new one of the same set ends them.
 ENDED_BY = {tag: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}, {"h1", "h2", "h3", "h4", "h5", "h6"}) for tag in group}
-# Words in class names, ids and roles of what surrounds the content.
-SURROUNDINGS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar\w*|footer|masthead|site-?header|page-?header|"
-    r"comments?|replies|disqus|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|"
-    r"recommended|pagination|pager|toolbar|widget|complementary|contentinfo)(?![a-z])",
-    re.IGNORECASE,
+# Words in class names, ids and roles of reader comments.
+READERS = set("comment comments reply replies disqus kommentar kommentare commentaire commentaires comentario comentarios".split())
+# The same for everything else that surrounds the content: adverts, menus, page edges, notices, forms, sharing, further reading.
+SURROUNDINGS = READERS | set(
+    """
+    ad ads advert adverts advertisement advertising banner promo promotion sponsor sponsored
+    anzeige anzeigen werbung annonce annonces publicite publicité anuncio anuncios publicidad
+    breadcrumb breadcrumbs menu menü menú nav navbar navigation navegación pager pagination toolbar
+    complementary contentinfo footer masthead pageheader sidebar siteheader fußzeile seitenleiste
+    consent cookie cookies gdpr modal notice popup hinweis avis aviso
+    login newsletter signup subscribe anmeldung
+    share sharing social teilen partager compartir
+    recommended related widget empfehlungen relacionados similaires
+    """.split()
+)
+# Words that tell where or how an element stands, and nothing of what it holds.
+PLACES = set(
+    """
+    area bar block body bottom box buttons card col column container fixed group inner item items left links list main outer overlay
+    page panel post posts primary right row secondary section side site slot small sticky thread top unit wrap wrapper zone
+    """.split()
 )
-READERS = re.compile(r"comments?|replies|disqus")
+NAME_PART = re.compile(r"[A-ZÀ-Þ]?[a-zß-ÿ]+|[A-ZÀ-Þ]+")
 PUNCTUATION = re.compile(r"[.,;:!?¿¡…。，、؛،؟]")
 
 
+def telling_words(names: str) -> frozenset[str]:
+    """Words for surroundings in class names that hold no other word."""
+    found = set()
+    for name in names.split():
+        parts = {part.lower() for part in NAME_PART.findall(name)}
+        if parts <= SURROUNDINGS | PLACES:
+            found |= parts & SURROUNDINGS
+        found |= {"".join(NAME_PART.findall(name)).lower()} & SURROUNDINGS
+    return frozenset(found)
+
+
 class Block(NamedTuple):
-    path: tuple[str, ...]
     text: str
     link_chars: int
-    marked: tuple[tuple[int, frozenset[str]], ...] = ()  # elements around it that may be surroundings: number, words
+    path: int
+    mark: int  # innermost element around it whose name tells of surroundings, 0 for none
+    article: int  # outermost article or main element around it, 0 for none
 
     @property
     def own_chars(self) -> int:
@@ -58,155 +87,202 @@ class Block(NamedTuple):
         return max(0, len(self.text) - 2 * self.link_chars)
 
 
-class _Blocks(HTMLParser):
-    """The page's blocks in order, without those in elements that are left out."""
+class Open(NamedTuple):
+    """An element that hasn't ended yet."""
+
+    tag: str
+    path: int
+    left_out: bool
+    mark: int
+    article: int
+
 
-    def __init__(self):
+class _Page(HTMLParser):
+    """The page's blocks in order, without those in elements that are left out.
+
+    Paths and marked elements are trees: a list with each one's parent, which always comes before it.
+    """
+
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, name in paths, left out
         self.blocks: list[Block] = []
+        self.path_names, self.path_parents, self.path_ids = [""], [0], {}
+        self.mark_words, self.mark_parents, self.around_main = [frozenset()], [0], {0}
+        self.articles = 0
+        self.open = [Open("", 0, False, 0, 0)]
+        self.open_tags: Counter[str] = Counter()
+        self.link_depth = 0  # number of open elements where a link began
         self.parts: list[str] = []
         self.link_chars = 0
-        self.marks: list[tuple[int, int, frozenset[str]]] = []  # depth, number and words of open elements
-        self.elements = 0
-        self.hold_main: set[int] = set()
+        self.feed(html)
+        self.close()
+        self.end_block()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            path = tuple(name for tag, name, _ in self.open if tag not in INLINE)
-            self.blocks.append(Block(path, text, self.link_chars, tuple(mark[1:] for mark in self.marks)))
+            around = self.open[-1]
+            self.blocks.append(Block(text, self.link_chars, around.path, around.mark, around.article))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
-        if tag in INLINE:
-            self.open.append((tag, tag, bool(self.open) and self.open[-1][2]))
-            return
+        if tag == "a":
+            self.link_depth = len(self.open)
         if tag == "br":
             self.parts.append(" ")
-        if tag in VOID - {"hr"}:
+        if tag in INLINE or tag in VOID - {"hr"}:
             return
         self.end_block()
         if tag == "hr":
             return
         if tag == "body" or tag in ENDED_BY:
-            self.close_before(ENDED_BY.get(tag, {"head"}))
-        named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        within = {name for name, _, _ in self.open} & {"article", "main"}
-        out = tag in LEFT_OUT or (tag == "header" and not within) or (bool(self.open) and self.open[-1][2])
-        if tag == "main" and not out:
-            self.hold_main.update(number for _, number, _ in self.marks)
-        words = set() if tag in ("html", "body", "article", "main") else set(map(str.lower, SURROUNDINGS.findall(named)))
-        if words := words | {tag} & {"form"}:
-            self.elements += 1
-            self.marks.append((len(self.open), self.elements, frozenset(words)))
-        self.open.append((tag, f"{tag}.{named}" if named else tag, out))
-
-    def close_from(self, depth: int) -> None:
-        del self.open[depth:]
-        while self.marks and self.marks[-1][0] >= depth:
-            self.marks.pop()
-
-    def close_before(self, tags: set[str]) -> None:
+            self.end_unclosed(ENDED_BY.get(tag, {"head"}))
+        around = self.open[-1]
+        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
+        left_out = around.left_out or tag in LEFT_OUT or (tag == "header" and not around.article)
+        mark, article = around.mark, around.article
+        if tag == "main" and not left_out:
+            self.around_main.add(mark)
+        words = frozenset() if tag in ("html", "body", "main") else telling_words(names) | ({tag} & {"form"})
+        if words:
+            self.mark_words.append(words)
+            self.mark_parents.append(mark)
+            mark = len(self.mark_words) - 1
+        if tag in ("article", "main") and not article:
+            self.articles += 1
+            article = self.articles
+        self.open.append(Open(tag, self.path_id(around.path, f"{tag}.{names}"), left_out, mark, article))
+        self.open_tags[tag] += 1
+
+    def path_id(self, parent: int, name: str) -> int:
+        found = self.path_ids.setdefault((parent, name), len(self.path_names))
+        if found == len(self.path_names):
+            self.path_names.append(name)
+            self.path_parents.append(parent)
+        return found
+
+    def end_element(self) -> None:
+        self.open_tags[self.open.pop().tag] -= 1
+        if len(self.open) < self.link_depth:
+            self.link_depth = 0
+
+    def end_unclosed(self, tags: set[str]) -> None:
         """End an open element of ``tags`` unless a container lies between."""
-        for i in range(len(self.open) - 1, -1, -1):
-            tag = self.open[i][0]
+        for depth in range(len(self.open) - 1, 0, -1):
+            tag = self.open[depth].tag
             if tag in tags:
-                self.close_from(i)
+                while len(self.open) > depth:
+                    self.end_element()
                 return
-            if tag not in INLINE and tag not in ENDED_BY:
+            if tag not in ENDED_BY:
                 return
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
-            self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.close_from(i)
-                return
-            if tag in INLINE and self.open[i][0] not in INLINE:
-                return
+        if tag == "a":
+            self.link_depth = 0
+        if tag in INLINE:
+            return
+        self.end_block()
+        if self.open_tags[tag]:
+            while self.open[-1].tag != tag:
+                self.end_element()
+            self.end_element()
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
+        if not self.open[-1].left_out:
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if self.link_depth:
                 self.link_chars += len(data)
 
 
-def _smooth(values: np.ndarray) -> np.ndarray:
-    padded = np.pad(values, 1, mode="edge")
-    return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
-
+def _sum_up(values: list[int], parents: list[int]) -> list[int]:
+    """Each element's value with those of all elements in it."""
+    sums = list(values)
+    for i in range(len(sums) - 1, 0, -1):
+        sums[parents[i]] += sums[i]
+    return sums
 
-def _is_article(name: str) -> bool:
-    return name.split(".")[0] in ("article", "main")
 
-
-def without_surroundings(blocks: list[Block], hold_main: set[int]) -> list[Block]:
-    """``blocks`` without those in elements whose words tell that they surround the content.
+def without_surroundings(page: _Page) -> list[Block]:
+    """The page's blocks without those in elements whose words tell that they surround the content.
 
     An element with a ``main`` element or half of the text is a wrapper, whatever its name; one of
     reader comments needs nearly all of it. A word that stands on half of the text in other elements
     tells nothing on this page. Only text in ``article`` and ``main`` elements counts, if there is any.
     """
-    inside = [b for b in blocks if any(map(_is_article, b.path))]
-    counted = inside if any(b.own_chars for b in inside) else blocks
+    inside = [b for b in page.blocks if b.article]
+    counted = inside if any(b.own_chars for b in inside) else page.blocks
     total = sum(b.own_chars for b in counted)
-    held, spoken = defaultdict(int), defaultdict(int)
+    held = [0] * len(page.mark_words)
     for block in counted:
-        for number, _ in block.marked:
-            held[number] += block.own_chars
+        held[block.mark] += block.own_chars
+    held = _sum_up(held, page.mark_parents)
+    holds_main = _sum_up([int(i in page.around_main) for i in range(len(held))], page.mark_parents)
 
     def common(chars: int, words: frozenset[str]) -> bool:
-        return chars > total * (0.9 if any(map(READERS.fullmatch, words)) else 0.5)
-
-    def telling(block: Block) -> set[str]:
-        return {w for number, words in block.marked if number not in hold_main and not common(held[number], words) for w in words}
+        return chars > total * (0.9 if words & READERS else 0.5)
 
+    telling = [frozenset()]
+    for i, words in enumerate(page.mark_words[1:], 1):
+        around = telling[page.mark_parents[i]]
+        telling.append(around if holds_main[i] or common(held[i], words) else around | words)
+    spoken = defaultdict(int)
     for block in counted:
-        for word in telling(block):
+        for word in telling[block.mark]:
             spoken[word] += block.own_chars
-    return [b for b in blocks if all(common(spoken[word], frozenset([word])) for word in telling(b))]
+    return [b for b in page.blocks if all(common(spoken[word], frozenset([word])) for word in telling[b.mark])]
+
+
+def _smooth(values: np.ndarray) -> np.ndarray:
+    padded = np.pad(values, 1, mode="edge")
+    return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
-def _is_heading(block: Block) -> bool:
-    return block.path[-1:] != () and re.match(r"h[1-6](\.|$)", block.path[-1]) is not None
+def _lowest_around(paths: list[int], parents: list[int]) -> int:
+    """The longest path that all ``paths`` begin with."""
+    counts = [0] * len(parents)
+    for path in paths:
+        counts[path] += 1
+    return max(i for i, count in enumerate(_sum_up(counts, parents)) if count == len(paths))
 
 
-def content_blocks(blocks: list[Block]) -> list[Block]:
+def content_blocks(page: _Page) -> list[Block]:
     """The blocks of the page's content, chosen by tag path.
 
-    Without an ``article`` or ``main`` element, the content is all of the lowest element that holds
-    every path of enough value and the headings next to them.
+    If the best path lies in an ``article`` or ``main`` element, the content is all of that element,
+    of those like it, and of others whose paths have at least a tenth of its value. Without one, it is
+    all of the lowest element that holds every path of enough value and the headings next to them.
     """
+    blocks, parents = without_surroundings(page), page.path_parents
     if not blocks:
         return []
-    sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for block in blocks:
-        sums[block.path] += (1, block.own_chars, len(PUNCTUATION.findall(block.text)))
-    count, length, marks = np.array([sums[b.path] for b in blocks]).T
-    weight = np.array([10.0 if any(map(_is_article, b.path)) else 1.0 for b in blocks])
-    fused = _smooth(length / count) * (1 + _smooth(marks / count)) * weight
-    best = blocks[int(fused.argmax())].path
-    held_by = next((i for i, name in enumerate(best) if _is_article(name)), None)
-    if held_by is not None:
-        holder = best[: held_by + 1]
-    else:
-        chosen = [b.path == best or value >= max(fused.std(), fused.max() / 4) for b, value in zip(blocks, fused)]
-        for order in (range(1, len(blocks)), range(len(blocks) - 2, -1, -1)):
-            step = order.step
-            for i in order:  # headings in a row all belong to the text next to them
-                chosen[i] = chosen[i] or (chosen[i - step] and _is_heading(blocks[i]))
-        holder = os.path.commonprefix([b.path[:-1] for b, is_chosen in zip(blocks, chosen) if is_chosen])
-    return [b for b in blocks if b.path[: len(holder)] == holder]
+    paths = np.array([b.path for b in blocks])
+    count = np.bincount(paths)[paths]
+    length = np.bincount(paths, [b.own_chars for b in blocks])[paths] / count
+    marks = np.bincount(paths, [len(PUNCTUATION.findall(b.text)) for b in blocks])[paths] / count
+    weight = np.array([10.0 if b.article else 1.0 for b in blocks])
+    fused = _smooth(length) * (1 + _smooth(marks)) * weight
+    best = blocks[int(fused.argmax())]
+    if best.article:
+        plain = length * (1 + marks)
+        enough = max(v for v, b in zip(plain, blocks) if b.article == best.article) / 10
+        alike = {b.path for b in blocks if b.article == best.article}
+        taken = {b.article for v, b in zip(plain, blocks) if b.article and (b.path in alike or v >= enough)}
+        return [b for b in blocks if b.article in taken]
+    is_heading = [re.match(r"h[1-6]\.", page.path_names[b.path]) is not None for b in blocks]
+    enough = max(fused.std(), fused.max() / 4)
+    chosen = [b.path == best.path or value >= enough for b, value in zip(blocks, fused)]
+    for step, order in ((1, range(1, len(blocks))), (-1, range(len(blocks) - 2, -1, -1))):
+        for i in order:  # headings in a row all belong to the text next to them
+            chosen[i] = chosen[i] or (chosen[i - step] and is_heading[i])
+    holder = _lowest_around([parents[b.path] for b, is_chosen in zip(blocks, chosen) if is_chosen], parents)
+    within = [holder == 0]
+    for i in range(1, len(parents)):
+        within.append(i == holder or within[parents[i]])
+    return [b for b in blocks if within[b.path]]
 
 
 def main_text(html: str | None) -> str:
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return "\n".join(block.text for block in content_blocks(without_surroundings(parser.blocks, parser.hold_main)))
+    return "\n".join(block.text for block in content_blocks(_Page(html or "")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
