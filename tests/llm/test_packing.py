@@ -2,6 +2,7 @@
 
 import os
 import random
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -38,6 +39,29 @@ def test_plan_is_close_to_the_lower_bound(seed):
     assert _sequences(Counter(lengths), 4096) <= sum(lengths) / 4096 * 1.03 + 1
 
 
+def _best_fit(lengths, capacity):
+    """Sequences when each piece, longest first, goes where the least room is left that holds it."""
+    rooms, opened = [], 0
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(rooms, length)
+        opened += at == len(rooms)
+        insort(rooms, (capacity if at == len(rooms) else rooms.pop(at)) - length)
+    return opened
+
+
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("draw", [
+    lambda rnd: rnd.randint(600, 2500),
+    lambda rnd: rnd.randint(1200, 2900),
+    lambda rnd: min(4096, int(rnd.lognormvariate(7.3, 0.4))),
+    lambda rnd: min(4096, 1 + int(rnd.lognormvariate(6.5, 1))),
+])
+def test_plan_is_as_tight_as_best_fit(draw, seed):
+    rnd = random.Random(seed)
+    lengths = [draw(rnd) for _ in range(4000)]
+    assert _sequences(Counter(lengths), 4096) <= _best_fit(lengths, 4096)
+
+
 def test_plan_of_odd_counts():
     assert _sequences({}, 4096) == 0
     assert _sequences({4096: 3, 1: 5000}, 4096) == 5

@@ -3,11 +3,13 @@
 A document longer than a sequence is cut into full pieces and a rest; nothing else is cut. Lengths
 are whole numbers up to the capacity, so the plan needs only how many pieces have each length:
 
-1. Large lengths are sorted and cut into groups of equal cardinality, each rounded up to its largest.
-2. With those few sizes, configurations are chosen: the largest size left, with the sizes that fill
-   the rest of the sequence best, used as often as the groups allow.
-3. The actual pieces take the places, which frees what rounding up had added.
-4. Small pieces, longest first, go where the least room is left that holds them.
+1. Large lengths are sorted and cut into groups of equal cardinality, each rounded to its mean.
+   (Rounded up, as theory has it, sequences stay emptier than with plain best fit.)
+2. With those few sizes, all configurations are chosen together, so that they need the least sequences.
+3. The actual pieces take the places of configurations with three or more, but for the smallest place.
+4. All other pieces, longest first, go where the least room is left that holds them.
+
+Steps 3 and 4 are also tried with only the configurations of four or five and more; the tightest plan counts.
 
 Pieces of one length are interchangeable, so the plan is a short list of runs ("pieces 0 to 899 of
 length 700 go to sequences 40 to 939 at offset 1310"), whatever the corpus size. Spark numbers the
@@ -58,7 +60,7 @@ class _Supply:
 
     def __init__(self, parts: list[list[int]]):
         self.parts = parts  # [length, next number, how many], longest first
-        self.size = parts[0][0]
+        self.size = int(sum(length * n for length, _, n in parts) / self.left())
 
     def left(self) -> int:
         return sum(n for _, _, n in self.parts)
@@ -74,6 +76,7 @@ class _Supply:
 
 
 def _equal_groups(counts: Mapping[int, int], groups: int) -> list[_Supply]:
+    """Groups of equal cardinality, longest first; those of one size are joined."""
     size = max(1, -(-sum(counts.values()) // groups))
     found, room = [], 0
     for length in sorted(counts, reverse=True):
@@ -85,44 +88,82 @@ def _equal_groups(counts: Mapping[int, int], groups: int) -> list[_Supply]:
             n = min(left, room)
             found[-1].append([length, first, n])
             first, left, room = first + n, left - n, room - n
-    return [_Supply(parts) for parts in found]
-
-
-def _best_fill(sizes: list[int], most: list[int], room: int) -> list[int]:
-    """Indices of sizes (each at most ``most`` times) whose sum comes closest to ``room`` from below."""
-    by = np.full(room + 1, -1)
-    reached = np.zeros(room + 1, bool)
-    reached[0] = True
-    for i, size in enumerate(sizes):
-        for _ in range(min(most[i], room // size)):
-            new = np.zeros_like(reached)
-            new[size:] = reached[:-size]
-            new &= ~reached
-            if not new.any():
+    by_size: dict[int, list[list[int]]] = {}
+    for parts in found:
+        by_size.setdefault(_Supply(parts).size, []).extend(parts)
+    return [_Supply(parts) for parts in by_size.values()]
+
+
+def _most_valuable(sizes: list[int], values: np.ndarray, room: int) -> np.ndarray:
+    """How often to take each size so that they fit ``room`` and their values add up to the most."""
+    worth, by = np.zeros(room + 1), np.full(room + 1, -1)
+    for i in np.flatnonzero(values > 0):
+        for _ in range(room // sizes[i]):
+            other = worth[: -sizes[i]] + values[i]
+            better = other > worth[sizes[i] :] + 1e-12
+            if not better.any():
                 break
-            by[new] = i
-            reached |= new
-    chosen, at = [], int(np.flatnonzero(reached)[-1])
-    while at:
-        chosen.append(int(by[at]))
-        at -= sizes[chosen[-1]]
-    return chosen
+            worth[sizes[i] :][better] = other[better]
+            by[sizes[i] :][better] = i
+    times, at = np.zeros(len(sizes)), int(worth.argmax())
+    while by[at] >= 0:
+        times[by[at]] += 1
+        at -= sizes[by[at]]
+    return times
+
+
+def configurations(sizes: list[int], wanted: list[int], capacity: int, steps: int = 3000) -> list[tuple[np.ndarray, int]]:
+    """How often each size stands in a sequence, and for how many whole sequences.
+
+    All configurations are chosen together, as the linear programme of least sequences: each size
+    has a price, and a configuration worth more than one sequence replaces one in use, until there is
+    none. Ending after ``steps`` only makes the plan less tight. Rounding down leaves some pieces over.
+    """
+    used = np.diag([capacity // size for size in sizes]).astype(float)
+    inverse, often = np.linalg.inv(used), np.array(wanted) / np.diag(used)
+    for step in range(1, steps + 1):
+        prices = inverse.sum(axis=0)
+        new = _most_valuable(sizes, prices, capacity)
+        if prices @ new < 1 + 1e-6:
+            break
+        change = inverse @ new
+        rates = np.divide(often, change, out=np.full(len(sizes), np.inf), where=change > 1e-9)
+        out = int(rates.argmin())
+        used[:, out] = new
+        if step % 50:
+            row = inverse[out] / change[out]
+            inverse -= np.outer(change, row)
+            inverse[out] = row
+        else:  # rounding errors add up
+            inverse = np.linalg.inv(used)
+        often = np.maximum(inverse @ wanted, 0)
+    return [(used[:, i].astype(int), int(n + 1e-6)) for i, n in enumerate(often) if n + 1e-6 >= 1]
 
 
 def plan_packing(counts: Mapping[int, int], capacity: int, groups: int = 64) -> list[Run]:
     """Where the pieces of each length go. ``counts`` has the number of pieces by length."""
+    large = {n: c for n, c in counts.items() if n > capacity // 8 and c}
+    sizes = _equal_groups(large, groups)
+    chosen = configurations([s.size for s in sizes], [s.left() for s in sizes], capacity) if sizes else []
+    small = [(n, 0, c) for n, c in counts.items() if n not in large]
+    plans = [_place(chosen, least, _equal_groups(large, groups), small, capacity) for least in (3, 4, 5)]
+    return min(plans, key=lambda plan: plan[1])[0]
+
+
+def _place(
+    chosen: list[tuple[np.ndarray, int]], least: int, supplies: list[_Supply], small: list[tuple[int, int, int]], capacity: int
+) -> tuple[list[Run], int]:
+    """Runs and number of sequences, when configurations of ``least`` pieces or more are used and all else is best-fitted."""
     runs: list[Run] = []
-    small = capacity // 8
-    supplies = _equal_groups({n: c for n, c in counts.items() if n > small and c}, groups)
     by_room: dict[int, list[Bins]] = {}
     sequences = 0
-    while supplies:
-        sizes, left = [s.size for s in supplies], [s.left() for s in supplies]
-        chosen = [0, *_best_fill(sizes, [left[0] - 1, *left[1:]], capacity - sizes[0])]
-        times = min(left[i] // chosen.count(i) for i in set(chosen))
+    for configuration, times in chosen:
+        if configuration.sum() < least:
+            continue
         bins = [Bins(sequences, times, 0)]
         sequences += times
-        for i in chosen:
+        places = np.repeat(np.arange(len(supplies)), configuration)
+        for i in places[:-1]:  # the smallest place is filled by actual length, below
             bins.reverse()
             filled = []
             for length, first, count in supplies[i].take(times):
@@ -137,10 +178,9 @@ def plan_packing(counts: Mapping[int, int], capacity: int, groups: int = 64) ->
             bins = filled
         for own in bins:
             by_room.setdefault(capacity - own.used, []).append(own)
-        supplies = [s for s in supplies if s.parts]
     rooms = sorted(by_room)
-    for length in sorted((n for n in counts if n <= small), reverse=True):
-        first, left = 0, counts[length]
+    rest = [tuple(part) for s in supplies for part in s.parts] + small
+    for length, first, left in sorted(rest, reverse=True):
         while left:
             at = bisect_left(rooms, length)
             if at == len(rooms):  # no room anywhere: open as many sequences as these pieces need
@@ -154,13 +194,13 @@ def plan_packing(counts: Mapping[int, int], capacity: int, groups: int = 64) ->
             each = min((capacity - own.used) // length, left)
             n = min(own.count, left // each)
             runs.append(Run(length, first, n * each, own.sequence, own.used, each))
-            for rest in (Bins(own.sequence, n, own.used + each * length), Bins(own.sequence + n, own.count - n, own.used)):
-                if rest.count and (room := capacity - rest.used):
+            for bins in (Bins(own.sequence, n, own.used + each * length), Bins(own.sequence + n, own.count - n, own.used)):
+                if bins.count and (room := capacity - bins.used):
                     if room not in by_room:
                         insort(rooms, room)
-                    by_room.setdefault(room, []).append(rest)
+                    by_room.setdefault(room, []).append(bins)
             first, left = first + n * each, left - n * each
-    return runs
+    return runs, sequences
 
 
 class _WordTokens:
