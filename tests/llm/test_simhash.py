@@ -74,3 +74,14 @@ def test_documents(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(got.values())
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    rnd = random.Random(5)
+    one, two, three, four = (" ".join(str(rnd.randrange(10**6)) for _ in range(200)) for _ in range(4))
+    rows = [(1, one, "a"), (7, one.upper(), "a"), (7, two, "b"), (None, three, "c"), (None, three, "c"), (None, four, "d"), (3, four, "d"), (9, None, "e"), (8, " ", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
+    kept = keep_one_per_group(docs)
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[6], rows[8]], key=str)
+    assert keep_one_per_group(docs.limit(0)).count() == 0

@@ -59,8 +59,10 @@ def train(docs: DataFrame, *, sample_rows: int = 4000, snippet_chars: int = 1000
     labelled = docs.filter("lang is not null and text is not null").select(row_id, "lang", "text")
     languages = sorted(r.lang for r in labelled.select("lang").distinct().collect())
     each = max(1, sample_rows // max(1, len(languages)))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= each)
+    chosen = labelled.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(64)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):  # by parts first, so that no task gets a whole language
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= each).drop("n")
     room = F.greatest(F.length("text") - snippet_chars, F.lit(0)) + 1
     snippet = F.substring("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(snippet_chars))
     chosen = F.broadcast(chosen.select("doc_id", "lang").distinct())

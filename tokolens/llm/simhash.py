@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from tokolens.functions.skew import salted_join
@@ -110,14 +111,8 @@ def near_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     return listed.mapInArrow(lambda batches: _link_lists(batches, max_bits), "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Per document its ``fingerprint`` (long) and ``component_id``, the smallest ``doc_id`` it is linked to.
-
-    Links carry on from document to document. A ``doc_id`` is never null; an empty table gives an
-    empty result.
-    """
-    store = StageStore.new_run(docs.sparkSession, "simhash")
-    marked = store.put("fingerprints", fingerprints(docs, shingle_words))
+def _groups_of_fingerprints(marked: DataFrame, max_bits: int, store: StageStore) -> DataFrame:
+    """``component`` and its smallest ``doc_id`` for each ``fingerprint`` that several rows have or that is linked."""
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     distinct = store.put("distinct", distinct)
     joined = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
@@ -126,12 +121,40 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     grouped = joined.filter("component is not null or copies > 1").withColumn("component", label)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     lookup = salted_join(grouped.select("fingerprint", "component"), smallest, "component", F.col("fingerprint"))
-    lookup = store.put("components", lookup.select("fingerprint", "component_id"))
+    return store.put("components", lookup.select("fingerprint", "component", "component_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Per document its ``fingerprint`` (long) and ``component_id``, the smallest ``doc_id`` it is linked to.
+
+    Links carry on from document to document. A ``doc_id`` is never null; an empty table gives an
+    empty result.
+    """
+    store = StageStore.new_run(docs.sparkSession, "simhash")
+    marked = store.put("fingerprints", fingerprints(docs, shingle_words))
+    lookup = _groups_of_fingerprints(marked, max_bits, store).drop("component")
     found = salted_join(marked, lookup, "fingerprint", F.col("doc_id"), how="left")
     return found.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``."""
-    dropped = near_duplicate_groups(docs, shingle_words, max_bits).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, all columns kept.
+
+    Each row is judged by its own text: ``doc_id`` may be null or stand in several rows. A row with the
+    smallest id of its group stays, and one without an id only if none has one. Every task first
+    reduces a group's rows to one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [fingerprint(text.as_py(), shingle_words) for text in batch["doc"].field("text")]
+            yield pa.record_batch({"doc": batch["doc"], "fingerprint": pa.array(found, pa.int64())})
+
+    schema = StructType([StructField("doc", docs.schema), StructField("fingerprint", LongType())])
+    store = StageStore.new_run(docs.sparkSession, "simhash")
+    marked = store.put("rows", docs.select(F.struct("*").alias("doc")).mapInArrow(run, schema))
+    lookup = _groups_of_fingerprints(marked.select("doc.doc_id", "fingerprint"), max_bits, store).drop("component_id")
+    found = salted_join(marked, lookup, "fingerprint", F.col("doc.text"), how="left")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc.text"))
+    first = found.filter("component is not null").groupBy("component").agg(F.min_by("doc", order).alias("doc"))
+    return found.filter("component is null").select("doc").union(first.select("doc")).select("doc.*")
