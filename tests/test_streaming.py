@@ -133,3 +133,17 @@ def test_pauses_are_decided_once():
     assert (silent // DAY).tolist() == [55, 101] and (undecided // DAY).tolist() == [300]
     silent, undecided = decided_pauses(times[2:], 45 * DAY, 99 * DAY)
     assert not len(silent) and len(undecided) == 3
+
+
+def test_only_undecided_scrapes_stay_between_batches(spark, tmp_path):
+    days = F.make_dt_interval(F.col("id") % 2 * 100)
+    rows = spark.range(60_000).select(F.col("id").alias("item_id"), (F.lit(ts("2020-01-01 00:00:00")) + days).alias("scraper_timestamp"))
+    whole = snapshots(spark, []).unionByName(rows.withColumn("shop_id", F.lit(1).cast("long")), allowMissingColumns=True)
+    plans = []
+    for part in range(2):  # the second part repeats the first
+        whole.write.parquet(str(tmp_path / f"landing/part={part}"))
+        found = silent_listing_alerts_stream(spark, str(tmp_path / "landing/*"), str(tmp_path / "state"))
+        plans.append(found.agg(F.count("*"), F.countDistinct("item_id"), F.max("last_seen")).first())
+    assert [tuple(p)[:2] for p in plans] == [(30_000, 30_000)] * 2
+    kept = sorted((tmp_path / "state/pauses").glob("judged=*/attempt-0"))
+    assert len(kept) == 2 and spark.read.parquet(str(kept[-1])).filter("size(undecided) > 0").count() == 30_000

@@ -1,8 +1,8 @@
 """Alerts for listings that have not been scraped for a while, raised as scrapes stream in.
 
-Spark keeps a small state for each listing: the scrapes whose following pause is not decided yet. A pause
-is decided when no late scrape can fall into it any more, which Spark's watermark tells. A timer wakes the
-listing then, so an alert needs no further scrape of the listing. Decided scrapes leave the state.
+Between batches a small table keeps, for each listing, the scrapes whose following pause is not decided yet. A
+pause is decided when no late scrape can fall into it any more, so an alert needs no further scrape of the
+listing. Decided scrapes leave the table, which therefore holds a few weeks of scrapes however long the job runs.
 """
 
 from __future__ import annotations
@@ -10,14 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tokolens.operators.series import KEY
-from tokolens.session import prepare
-from tokolens.sources.tables import SNAPSHOTS_SCHEMA
+from tokolens.plans.stages import StageStore
+from tokolens.streaming.jobs import run_available
 
 ALERT = "shop_id long, item_id long, last_seen timestamp, alert_at timestamp"
 DAY = 24 * 3600 * 1_000_000  # in microseconds
@@ -34,6 +33,19 @@ def decided_pauses(times: np.ndarray, pause: int, decided_until: int) -> tuple[n
     return times[silent & done], times[~done]
 
 
+def _judged(scrapes: DataFrame, pause: int, decided_until: int) -> DataFrame:
+    """Per listing, its times that a decided pause follows (``silent``) and those that may still get another scrape."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [decided_pauses(times.values.to_numpy(), pause, decided_until) for times in batch["times"]]
+            lists = (pa.array([own[side] for own in found], pa.list_(pa.int64())) for side in (0, 1))
+            yield pa.record_batch([*(batch[c] for c in KEY), *lists], [*KEY, "silent", "undecided"])
+
+    listings = scrapes.groupBy(*KEY).agg(F.sort_array(F.collect_set("at")).alias("times"))
+    return listings.mapInArrow(run, "shop_id long, item_id long, silent array<long>, undecided array<long>")
+
+
 def silent_listing_alerts_stream(
     spark: SparkSession, source_dir: str, state_dir: str, silent_days: int = 45, late_days: int = 30, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -44,31 +56,29 @@ def silent_listing_alerts_stream(
     that are there and stops; started again on the same folders it goes on where it stopped. Returns all
     alerts so far. Repeated scrapes change nothing.
     """
-    pause = silent_days * DAY
-
-    def judge(listing: tuple[int, int], scrapes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = state.get[0] if state.exists else []
-        new = [] if state.hasTimedOut else [batch["at"].to_numpy(np.int64) for batch in scrapes]
-        times = np.unique(np.concatenate([np.array(known, np.int64), *new]))
-        watermark = state.getCurrentWatermarkMs()
-        silent, open_ = decided_pauses(times, pause, watermark * 1000 + 999)
-        if len(open_):
-            state.update((open_.tolist(),))
-            state.setTimeoutTimestamp(max(int((open_[0] + pause) // 1000) - 1, watermark + 1))
-        elif state.exists:
-            state.remove()
-        if len(silent):
-            at = pd.to_datetime(pd.Series(silent), unit="us")
-            yield pd.DataFrame({"shop_id": listing[0], "item_id": listing[1], "last_seen": at, "alert_at": at + pd.Timedelta(days=silent_days)})
-
-    reader = prepare(spark).readStream.schema(SNAPSHOTS_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    scrapes = reader.parquet(source_dir).withWatermark("scraper_timestamp", f"{late_days} days")
-    scrapes = scrapes.select(*KEY, "scraper_timestamp", F.unix_micros("scraper_timestamp").alias("at"))
-    alerts = scrapes.groupBy(*KEY).applyInPandasWithState(
-        judge, ALERT, "times array<long>", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = alerts.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True)
-    writer.format("parquet").option("path", f"{state_dir}/alerts").outputMode("append").start().awaitTermination()
-    return spark.read.schema(ALERT).parquet(f"{state_dir}/alerts")
+    pause, late = silent_days * DAY, late_days * DAY
+    store = StageStore(spark, f"{state_dir}/pauses", resume=True)
+
+    def complete(kind: str) -> list[str]:
+        return [name for name in store.folders(store.root) if name.startswith(kind) and store.complete_path(name)]
+
+    def judge(new: DataFrame, number: int) -> None:
+        name = f"judged={number:012d}"
+        earlier = [other for other in complete("judged=") if other < name][-1:]
+        scrapes = new.filter("scraper_timestamp is not null").select(*KEY, F.unix_micros("scraper_timestamp").alias("at"))
+        for other in earlier:
+            table = new.sparkSession.read.parquet(store.complete_path(other))
+            undecided = table.select(*KEY, F.explode("undecided").alias("at"))
+            decided_until = undecided.agg(F.max("at")).first()[0] - late  # the latest scrape is always among them
+            scrapes = scrapes.filter(F.col("at") + pause > decided_until).unionByName(undecided)
+        latest = scrapes.agg(F.max("at")).first()[0]
+        if latest is None:
+            return
+        silent = store.put(name, _judged(scrapes, pause, latest - late)).select(*KEY, F.explode("silent").alias("at"))
+        times = [F.timestamp_micros(F.col("at") + wait).alias(c) for c, wait in (("last_seen", 0), ("alert_at", pause))]
+        store.put(f"alerts={number:012d}", silent.select(*KEY, *times))
+        store.discard(*earlier)
+
+    run_available(spark, source_dir, f"{state_dir}/checkpoint", judge, files_per_batch)
+    alerts = [store.complete_path(name) for name in complete("alerts=")]
+    return spark.read.schema(ALERT).parquet(*alerts) if alerts else spark.createDataFrame([], ALERT)
