@@ -1,7 +1,7 @@
 """Turn a raw ``documents`` table into packed training sequences, one stored stage after another.
 
 Texts without a recognisable language go, then exact copies, then near copies; what is left is
-mixed by source and packed. ``doc_id``, ``text``, ``lang`` and ``source`` are used, and all but the
+mixed by source and packed in that order. ``doc_id``, ``text``, ``lang`` and ``source`` are used, and all but the
 last stage return the columns they were given.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokolens.llm.exact_dedup import keep_first_copies
 from tokolens.llm.language_id import drop_unknown_languages
@@ -37,7 +38,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """``docs`` is a stored table; its rows are packed in the order in which they were written."""
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    place = F.shiftleft(F.coalesce(file, F.lit(0).cast("long")), 40) + F.col("_metadata.row_index")
+    placed = docs.select("doc_id", "text", place.alias("place"))
+    return pack_documents(placed, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).drop("place")
 
 
 STAGES = [

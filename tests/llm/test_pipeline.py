@@ -1,5 +1,7 @@
 """The corpus pipeline on made-up rows: what each stage drops, and that columns come through."""
 
+from collections import Counter
+
 from corpus_pipeline import STAGES, run
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,3 +34,18 @@ def test_stages(spark, tmp_path):
 def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).count() == 0
+
+
+def test_sequences_keep_the_mixed_order(spark, tmp_path):
+    """Sources take turns in the table; made-up texts of few lengths leave the packing free to part them."""
+    rows = [(i, "word " * (300 + 100 * (i % 5)), None, f"s{i % 2}", 0) for i in range(4000)]
+    spark.createDataFrame(rows, COLUMNS).repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    packed = dict(STAGES)["pack_sequences"](spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path)).collect()
+    firsts = {}
+    for r in packed:
+        firsts[r.sequence_id] = min(r.doc_id, firsts.get(r.sequence_id, r.doc_id))
+    assert sorted(firsts) == list(range(len(firsts)))
+    assert [firsts[i] for i in range(len(firsts))] == sorted(firsts.values())
+    for part in range(8):
+        seen = Counter(r.doc_id % 2 for r in packed if r.sequence_id * 8 // len(firsts) == part)
+        assert 0.4 < seen[0] / seen.total() < 0.6
