@@ -1,8 +1,17 @@
 """What moves between tasks, and how much a task gets (all rows are made up for the tests)."""
 
+import re
+
+from pyspark.sql import functions as F
+
+from tokolens.operators.gap_model import with_features
 from tokolens.session import TASK_INPUT, prepare
 
 
+def _exchanges(df):
+    return re.findall(r"Exchange hashpartitioning\((.*?)\)", df._jdf.queryExecution().executedPlan().toString())
+
+
 def test_tasks_stay_small_unless_the_session_says_otherwise(spark):
     key, size = TASK_INPUT
     before = spark.conf.get(key, None)
@@ -13,3 +22,15 @@ def test_tasks_stay_small_unless_the_session_says_otherwise(spark):
         assert prepare(spark).conf.get(key) == "8m"
     finally:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def test_listing_months_stay_where_they_are_to_meet_their_peers(spark):
+    side = "struct<month int, recent long, counter long, at timestamp, category struct<parent_name string>>"
+    rows = spark.range(5).select(F.col("id").cast("int").alias("month"), *[F.lit(None).cast(side).alias(c) for c in ("before", "after")])
+    peers = spark.range(5).select(F.struct(F.lit("P").alias("parent_name")).alias("category"), F.col("id").cast("int").alias("month"), F.lit(1.0).alias("log_peers"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not _exchanges(with_features(rows, peers))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokolens.config import DEFAULT, JobConfig
 from tokolens.functions.stats import safe_div
 from tokolens.operators.series import CATEGORY, KEY
+from tokolens.plans.stages import StageStore
 
 FULL_COUNTER = 2**31 - 1  # a lifetime counter stuck at the largest 32-bit number tells nothing
 FEATURES = ["log_before", "log_after", "log_between", "log_peers", "one_sided"]
@@ -54,7 +55,10 @@ def listing_months(rollup: DataFrame, gap: str) -> DataFrame:
 
 
 def with_features(rows: DataFrame, peers: DataFrame) -> DataFrame:
-    """Add the model's features; where one neighbour is missing, the other stands in for it."""
+    """Add the model's features; where one neighbour is missing, the other stands in for it.
+
+    ``peers`` has one row per category and month, few enough for every task to hold, so ``rows`` stay where they are.
+    """
     days = (F.unix_seconds("after.at") - F.unix_seconds("before.at")) / 86400
     grown = F.col("after.counter") - F.col("before.counter")
     before, after = _log(F.col("before.recent")), _log(F.col("after.recent"))
@@ -63,7 +67,7 @@ def with_features(rows: DataFrame, peers: DataFrame) -> DataFrame:
         .withColumn("log_before", F.coalesce(F.when(F.col("before.recent").isNotNull(), before), after, F.lit(0.0)))
         .withColumn("log_after", F.coalesce(F.when(F.col("after.recent").isNotNull(), after), before, F.lit(0.0)))
         .withColumn("category", F.coalesce("after.category", "before.category"))
-        .join(peers, ["category", "month"], "left")
+        .join(F.broadcast(peers), ["category", "month"], "left")
         .withColumn("_own", (F.col("log_before") + F.col("log_after")) / 2)
         .withColumn("log_between", F.when(F.col("sold_between").isNotNull(), _log(F.col("sold_between"))).otherwise(F.col("_own")))
         .withColumn("log_peers", F.coalesce("log_peers", "_own"))
@@ -80,14 +84,16 @@ def gap_month_sales_model(rollup: DataFrame, prorated: DataFrame, imputed: DataF
     where a side is missing or the counter fell or was stuck). ``carved_units`` is NULL where the
     carving rule gives no estimate. The model is a linear regression on log units, as sales are long-tailed.
     """
-    months = listing_months(rollup, config.gap_month)
+    store = StageStore.new_run(rollup.sparkSession, "gap-model")  # the model reads its input several times
+    months = store.put("listing_months", listing_months(rollup, config.gap_month))
     around = F.explode(F.array(F.col("month") - 1, F.col("month") + 1)).alias("month")
     peers = months.filter("recent is not null").select("category", around, _log(F.col("recent")).alias("log"))
-    peers = peers.groupBy("category", "month").agg(F.avg("log").alias("log_peers"))
+    peers = store.put("peers", peers.groupBy("category", "month").agg(F.avg("log").alias("log_peers")))
 
     units = prorated.groupBy(*KEY, "yearmonth").agg(F.max("m_sold_adj").alias("units")).filter("units is not null")
     usual = months.filter("before.month = month - 1 and after.month = month + 1 and counter is not null")
     usual = usual.filter("before.counter is not null and after.counter is not null").join(units, [*KEY, "yearmonth"])
+    usual = store.put("usual_months", usual.select("month", "before", "after", "units"))
     # Each month is also learnt from with one neighbour hidden, for listings that have only one.
     usual = usual.withColumn("hidden", F.explode(F.array(F.lit("none"), F.lit("before"), F.lit("after"))))
     for side in ("before", "after"):
