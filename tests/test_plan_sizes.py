@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from tokolens.operators.gap_model import with_features
+from tokolens.operators.market import market_totals
 from tokolens.session import TASK_INPUT, prepare
 
 
@@ -34,3 +35,11 @@ def test_listing_months_stay_where_they_are_to_meet_their_peers(spark):
         assert not _exchanges(with_features(rows, peers))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_market_totals_move_listings_once(spark):
+    sales = spark.createDataFrame([], "shop_id long, item_id long, parent_name string, sub_name string, sub_sub_name string, "
+                                  "yearmonth string, m_sold_adj_final double, omset double")
+    sales = sales.unionByName(sales.sample(0.5))
+    shops = spark.range(3).select(F.col("id").alias("shop_id"), F.lit("Prov").alias("provinsi"))
+    assert sum("item_id" in keys for keys in _exchanges(market_totals(sales, shops))) == 1

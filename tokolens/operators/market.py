@@ -134,15 +134,16 @@ def market_totals(sales: DataFrame, shops: DataFrame) -> DataFrame:
     place, figures = ["all_provinces", "provinsi"], {"m_sold_adj_final": "units", "omset": "revenue"}
     columns = [*place, *CATEGORY, "yearmonth", "shop_id", "item_id", *figures]
     rows = each.select(columns).unionByName(everywhere.select(columns))
-    by_listing = rows.groupBy(*place, *CATEGORY, "yearmonth", "shop_id", "item_id").agg(*[F.sum(c).alias(name) for c, name in figures.items()])
-
-    sets = [[*place, *CATEGORY[:levels], *month, "shop_id", "item_id"] for levels in range(4) for month in ([], ["yearmonth"])]
-    kept = [[F.col(c) for c in names] for names in sets]
-    levels = sum((1 - F.grouping(c) for c in CATEGORY), F.lit(0)).cast("bigint").alias("category_levels")
-    all_months = (F.grouping("yearmonth") == 1).alias("all_months")
+    by_listing = rows.repartition("shop_id", "item_id").groupBy(*place, *CATEGORY, "yearmonth", "shop_id", "item_id")
+    by_listing = by_listing.agg(*[F.sum(c).alias(name) for c, name in figures.items()])
+
+    # Every kind of total is first taken where the listing's rows already are; only shop totals move on.
+    kinds = by_listing.withColumn("category_levels", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(3).cast("bigint"))))
+    kinds = kinds.withColumn("all_months", F.explode(F.array(F.lit(False), F.lit(True))))
+    kept = {c: F.when(F.col("category_levels") > level, F.col(c)) for level, c in enumerate(CATEGORY)}
+    kinds = kinds.withColumns({**kept, "yearmonth": F.when(~F.col("all_months"), F.col("yearmonth"))})
     sums = [F.sum(name).alias(name) for name in figures.values()]
-    dimensions = [*place, *CATEGORY, "yearmonth"]
-    totals = by_listing.groupingSets(kept, *dimensions, "shop_id", "item_id").agg(levels, all_months, *sums)
     key = [*place, "category_levels", *CATEGORY, "all_months", "yearmonth"]
+    totals = kinds.groupBy(*key, "shop_id", "item_id").agg(*sums)
     by_shop = totals.groupBy(*key, "shop_id").agg(*sums, F.count(F.lit(1)).alias("n_items"))
     return by_shop.groupBy(*key).agg(*sums, F.sum("n_items").alias("n_items"), F.count(F.lit(1)).alias("n_shops"))
