@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tokolens.operators.gap_model import with_features
 from tokolens.operators.market import market_totals
+from tokolens.plans.job import DirectoryJob
+from tokolens.plans.stages import StageStore
 from tokolens.session import TASK_INPUT, prepare
 
 
@@ -43,3 +45,11 @@ def test_market_totals_move_listings_once(spark):
     sales = sales.unionByName(sales.sample(0.5))
     shops = spark.range(3).select(F.col("id").alias("shop_id"), F.lit("Prov").alias("provinsi"))
     assert sum("item_id" in keys for keys in _exchanges(market_totals(sales, shops))) == 1
+
+
+def test_a_listings_rows_move_once_between_roll_up_and_growth(spark):
+    rollup = spark.createDataFrame([], "shop_id long, item_id long, yearmonth string, parent_name string, sub_name string, sub_sub_name string, "
+                                   "sold30_adj long, sold_adj long, scraper_timestamp timestamp, price double")
+    job = DirectoryJob(spark, store=StageStore.new_run(spark, "moves"))
+    job._built["monthly_rollup"] = rollup.unionByName(rollup.sample(0.5))
+    assert len(_exchanges(job._build_sales_growth())) == 1 and job.store.written == []

@@ -19,10 +19,10 @@ def group_quantiles(
     """Per group, each column's interpolated quantiles as an array under the column's name.
 
     A sketch first brackets every wanted quantile between two values a few ranks of
-    ``1 / accuracy`` apart. Values outside a bracket are then moved to its ends, which leaves the
-    quantile as it is, and Spark's exact percentile, which keeps a count per distinct value, only
-    meets the distinct values inside. Where the bracket would be less than two ranks wide, the
-    group's smallest and largest value take its place.
+    ``1 / accuracy`` apart. Values outside all brackets are then moved to the end of the one below
+    (or of the lowest), which leaves the quantiles as they are, and Spark's exact percentile, which
+    keeps a count per distinct value, only meets the distinct values inside. Where the brackets would be less than two ranks wide, all values
+    stay as they are.
 
     NULL keys form groups of their own, NULL values do not count, and a group without values has
     NULLs in the array. ``aggregates`` are computed along the way. ``rows`` is read twice: store it
@@ -34,8 +34,6 @@ def group_quantiles(
         *[
             F.struct(
                 F.count(c).alias("n"),
-                F.min(c).alias("low"),
-                F.max(c).alias("high"),
                 F.percentile_approx(c, ends, accuracy).alias("ends"),
             ).alias(f"_s_{c}")
             for c in columns
@@ -43,13 +41,15 @@ def group_quantiles(
     )
     joined = rows.join(sketches, same_key(rows, sketches, keys, "_k_"), "left")
 
-    def quantile(c: str, i: int) -> Column:
-        sketch = F.col(f"_s_{c}")
+    def quantiles(c: str) -> Column:
+        sketch, value = F.col(f"_s_{c}"), F.col(c)
+        ascending = sorted(range(len(probabilities)), key=probabilities.__getitem__)
+        inside = sketch["ends"][2 * ascending[0]]
+        for i in ascending:  # the highest bracket that begins at or below the value counts
+            inside = F.when(value >= sketch["ends"][2 * i], F.least(value, sketch["ends"][2 * i + 1])).otherwise(inside)
         wide = sketch["n"] * (3 / accuracy) >= 2
-        low = F.when(wide, sketch["ends"][2 * i]).otherwise(sketch["low"])
-        high = F.when(wide, sketch["ends"][2 * i + 1]).otherwise(sketch["high"])
-        inside = F.when(F.col(c).isNotNull(), F.greatest(F.least(F.col(c), high), low))
-        return F.percentile(inside, probabilities[i])
+        found = F.percentile(F.when(wide & value.isNotNull(), inside).otherwise(value), probabilities)
+        return F.coalesce(found, F.array(*[F.lit(None).cast("double")] * len(probabilities)))
 
-    arrays = [F.array(*[quantile(c, i) for i in range(len(probabilities))]).alias(c) for c in columns]
+    arrays = [quantiles(c).alias(c) for c in columns]
     return joined.groupBy(*keys).agg(*arrays, *aggregates)

@@ -22,7 +22,7 @@ Data flow::
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +32,11 @@ from tokolens.plans.stages import StageStore
 from tokolens.sources import read_listing_history, read_shops, read_snapshots
 
 # Stages stored whenever the job has a store: the ones later stages read more than once, and the
-# ones a restarted run should not recompute.
+# ones a restarted run should not recompute. From the roll-up to the growth all stages keep a listing's rows
+# together and are read once, so only the last one is stored: the rows are moved and sorted by listing once.
 CHECKPOINT_STAGES = frozenset(
     {
         "monthly_rollup",
-        "prorate_sales",
-        "impute_gap_sales",
         "sales_growth",
         "remove_outliers",
         "item_eligibility",
@@ -113,7 +112,7 @@ class DirectoryJob:
         *,
         config: JobConfig = DEFAULT,
         store: StageStore | None = None,
-        stored: frozenset[str] | tuple[str, ...] = CHECKPOINT_STAGES,
+        stored: Iterable[str] = CHECKPOINT_STAGES,
         loaders: dict[str, Callable[[], DataFrame]] | None = None,
     ):
         self.spark = spark

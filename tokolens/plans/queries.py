@@ -7,25 +7,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tokolens.config import DEFAULT, JobConfig
-from tokolens.plans.job import ALL_STAGES, DirectoryJob
+from tokolens.plans.job import ALL_STAGES, CHECKPOINT_STAGES, DirectoryJob
 from tokolens.plans.stages import StageStore
 from tokolens.session import checkpoint_dir, prepare
 from tokolens.sources import read_reseller_listings
 
 
 def directory_job(
-    spark: SparkSession, base_dir: str, *, store_all: bool = False, store: StageStore | None = None, config: JobConfig = DEFAULT
+    spark: SparkSession,
+    base_dir: str,
+    *,
+    stored: Iterable[str] = CHECKPOINT_STAGES,
+    store: StageStore | None = None,
+    config: JobConfig = DEFAULT,
 ) -> DirectoryJob:
     """A directory job over ``base_dir`` that stores its stages in a new run folder."""
     prepare(spark)
     store = store or StageStore.new_run(spark)
-    kwargs = {"stored": ALL_STAGES} if store_all else {}
-    return DirectoryJob.from_tables(spark, base_dir, store=store, config=config, **kwargs)
+    return DirectoryJob.from_tables(spark, base_dir, store=store, config=config, stored=stored)
 
 
 def _stage(name: str):
@@ -75,7 +80,7 @@ shop_directory = _stage("shop_directory")
 
 def shop_directory_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job: every stage stored as its own table, the volatility report and the directory."""
-    job = directory_job(spark, base_dir, store_all=True)
+    job = directory_job(spark, base_dir, stored=ALL_STAGES)
     for name in ALL_STAGES:
         job.stage(name)
     return job.stage("shop_directory")
@@ -325,7 +330,7 @@ def gap_month_sales_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learned outage-month units per listing, beside the units carved out of the next month."""
     from tokolens.operators import gap_model
 
-    job = directory_job(spark, base_dir)
+    job = directory_job(spark, base_dir, stored=CHECKPOINT_STAGES | {"prorate_sales", "impute_gap_sales"})  # read several times
     return gap_model.gap_month_sales_model(job.monthly_rollup, job.prorate_sales, job.impute_gap_sales, job.config)
 
 
