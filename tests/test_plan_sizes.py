@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from tokolens.operators.gap_model import with_features
 from tokolens.operators.market import market_totals
+from tokolens.operators.sales import clean_snapshots, monthly_rollup
 from tokolens.plans.job import DirectoryJob
 from tokolens.plans.stages import StageStore
+from tokolens.plans.upsert import with_touching_batches
 from tokolens.session import TASK_INPUT, prepare
+from tokolens.sources.tables import SNAPSHOTS_SCHEMA
 
 
 def _exchanges(df):
@@ -53,3 +56,16 @@ def test_a_listings_rows_move_once_between_roll_up_and_growth(spark):
     job = DirectoryJob(spark, store=StageStore.new_run(spark, "moves"))
     job._built["monthly_rollup"] = rollup.unionByName(rollup.sample(0.5))
     assert len(_exchanges(job._build_sales_growth())) == 1 and job.store.written == []
+
+
+def test_scrapes_move_once_to_their_roll_up(spark):
+    scrapes = spark.createDataFrame([], SNAPSHOTS_SCHEMA).withColumn("batch", F.lit(1).cast("long"))
+    scrapes = scrapes.unionByName(scrapes.sample(0.5))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        so_far = with_touching_batches(clean_snapshots(scrapes), scrapes)
+        rows = monthly_rollup(so_far.withColumn("yearmonth", F.concat_ws("/", "yearmonth", "as_of")))
+        assert len(_exchanges(rows)) == 2  # the scrapes, and the listings that a batch touches
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

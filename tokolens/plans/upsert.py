@@ -23,6 +23,20 @@ LISTING_MONTH = [*KEY, "yearmonth"]
 MONTH = "scrape_month"
 
 
+def with_touching_batches(scrapes: DataFrame, new: DataFrame) -> DataFrame:
+    """Each of ``scrapes`` once for every batch of ``new`` (as ``as_of``) that has scrapes of its listing-month.
+
+    Scrapes meet the batches by listing, so they are already where the roll-up needs them.
+    """
+    pairs = F.collect_set(F.struct(month_key("scraper_timestamp").alias("month"), "batch")).alias("pairs")
+    touched = new.filter("scraper_timestamp is not null").groupBy(*KEY).agg(pairs)
+    batches = F.transform(
+        F.array_distinct("pairs.month"), lambda month: F.struct(month, F.filter("pairs", lambda pair: pair["month"] == month)["batch"])
+    )
+    touched = touched.select(*KEY, F.map_from_entries(batches).alias("touched"))
+    return scrapes.join(touched, KEY).withColumn("as_of", F.explode(F.col("touched")[F.col("yearmonth")])).drop("touched")
+
+
 class RollupTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = prepare(spark)
@@ -47,7 +61,7 @@ class RollupTable:
         if last_id <= self.rollup.latest():
             return
         name = f"batch={last_id:012d}"
-        by_month = scrapes.withColumn(MONTH, month_key("scraper_timestamp"))
+        by_month = scrapes.drop("ingested_at").withColumn(MONTH, month_key("scraper_timestamp"))  # no roll-up reads it
         self.received.put(name, by_month.repartition(MONTH, F.pmod(F.xxhash64("item_id"), F.lit(16))), partition_by=(MONTH,))
         own = self._months(name)
         if not own:
@@ -55,8 +69,7 @@ class RollupTable:
         earlier = [self._months(other) for other in self.received.folders(self.received.root) if other < name]
         paths = [found[month] for found in [own, *earlier] for month in own if month in found]
         new = self.spark.read.parquet(*own.values())
-        touched = new.select(*KEY, month_key("scraper_timestamp").alias("yearmonth"), F.col("batch").alias("as_of")).distinct()
-        so_far = clean_snapshots(self.spark.read.parquet(*paths)).join(touched, LISTING_MONTH).filter("batch <= as_of")
+        so_far = with_touching_batches(clean_snapshots(self.spark.read.parquet(*paths)), new).filter("batch <= as_of")
         # The roll-up sees a listing's month as of each batch as a month of its own.
         rows = monthly_rollup(so_far.withColumn("yearmonth", F.concat_ws("/", "yearmonth", "as_of")))
         month, as_of = (F.split_part("yearmonth", F.lit("/"), F.lit(part)) for part in (1, 2))
