@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tokolens.operators.gap_model import with_features
 from tokolens.operators.market import market_totals
-from tokolens.operators.sales import clean_snapshots, monthly_rollup
+from tokolens.operators.sales import clean_snapshots, monthly_median_price, monthly_rollup
 from tokolens.plans.job import DirectoryJob
 from tokolens.plans.stages import StageStore
 from tokolens.plans.upsert import with_touching_batches
@@ -69,3 +69,15 @@ def test_scrapes_move_once_to_their_roll_up(spark):
         assert len(_exchanges(rows)) == 2  # the scrapes, and the listings that a batch touches
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_medians_of_listing_months_need_no_map_of_counts(spark):
+    prices = {1: [4.0, None, 1.0, 10.0, 2.0], 2: [None], 3: [5.0, 5.0, 7.0], 4: [float("inf"), 3.0, 1.0]}
+    rows = [(7, item, "202001", p) for item, own in prices.items() for p in own]
+    clean = spark.createDataFrame(rows, "shop_id long, item_id long, yearmonth string, price double")
+    for c, kind in {**dict.fromkeys(["parent_name", "sub_name", "sub_sub_name"], "string"), "sold": "long", "pre_sold_adj": "long", "scraper_timestamp": "timestamp"}.items():
+        clean = clean.withColumn(c, F.lit(None).cast(kind))
+    for found, column in (monthly_median_price(clean), "price_agg"), (monthly_rollup(clean), "price"):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "percentile" not in plan and len(_exchanges(found)) == 1
+        assert {r.item_id: r[column] for r in found.collect()} == {1: 3.0, 2: None, 3: 5.0, 4: 3.0}

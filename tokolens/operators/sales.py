@@ -40,9 +40,24 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+MONTH = [*KEY, "yearmonth"]
+
+
+def _with_middle_price(clean: DataFrame) -> DataFrame:
+    """Add ``middle``: the price of the one or two rows in the middle of their listing-month, else NULL.
+
+    Their mean is the exact median. Spark's ``percentile`` would build a map of counts for each listing-month,
+    which takes much longer than sorting its few prices.
+    """
+    month = Window.partitionBy(*MONTH)
+    place = F.row_number().over(month.orderBy(F.col("price").asc_nulls_last()))
+    prices = F.count("price").over(month)
+    return clean.withColumn("middle", F.when((2 * place).between(prices, prices + 2), F.col("price")))
+
+
 def monthly_median_price(clean: DataFrame) -> DataFrame:
     """Exact (interpolated) median price per shop, listing and month, across category rows."""
-    return clean.groupBy(*KEY, "yearmonth").agg(F.percentile("price", 0.5).alias("price_agg"))
+    return _with_middle_price(clean).groupBy(*MONTH).agg(F.avg("middle").alias("price_agg"))
 
 
 def monthly_rollup(clean: DataFrame) -> DataFrame:
@@ -52,10 +67,10 @@ def monthly_rollup(clean: DataFrame) -> DataFrame:
     over the same (shop, item, month) partitions the roll-up groups by, so both run after a single
     shuffle and no join is needed.
     """
-    month = Window.partitionBy(*KEY, "yearmonth")
     return (
-        clean.withColumn("price_agg", F.percentile("price", 0.5).over(month))
-        .groupBy(*KEY, "yearmonth", *CATEGORY)
+        _with_middle_price(clean)
+        .withColumn("price_agg", F.avg("middle").over(Window.partitionBy(*MONTH)))
+        .groupBy(*MONTH, *CATEGORY)
         .agg(
             F.max("sold").alias("sold30_adj"),
             F.max("pre_sold_adj").alias("sold_adj"),
