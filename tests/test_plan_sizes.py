@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tokolens.operators.gap_model import with_features
 from tokolens.operators.market import market_totals
 from tokolens.operators.sales import clean_snapshots, monthly_median_price, monthly_rollup
+from tokolens.operators.sweep import directory_limit_sweep
 from tokolens.plans.job import DirectoryJob
 from tokolens.plans.stages import StageStore
 from tokolens.plans.upsert import with_touching_batches
@@ -50,6 +51,16 @@ def test_market_totals_move_listings_once(spark):
     assert sum("item_id" in keys for keys in _exchanges(market_totals(sales, shops))) == 1
 
 
+def test_limit_sweep_copies_no_listings_to_every_task(spark, tmp_path):
+    sales = spark.createDataFrame([(1, 1, 5.0), (1, 2, 7.0)], "shop_id long, item_id long, omset double")
+    limits = spark.createDataFrame([(1, 1, 0.5, 9), (1, 2, 2.5, 9)], "shop_id long, item_id long, variance double, c_yearmonth long")
+    limits.write.parquet(str(tmp_path / "limits"))
+    found = directory_limit_sweep(sales, spark.read.parquet(str(tmp_path / "limits")), [1.0, 3.0], [5])
+    copied = re.findall(r"BroadcastHashJoin \[(.*?)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert not [keys for keys in copied if "item_id" in keys]
+    assert {(r.max_variance, r.n_items, r.turnover) for r in found.collect()} == {(1.0, 1, 5.0), (3.0, 2, 12.0)}
+
+
 def test_a_listings_rows_move_once_between_roll_up_and_growth(spark):
     rollup = spark.createDataFrame([], "shop_id long, item_id long, yearmonth string, parent_name string, sub_name string, sub_sub_name string, "
                                    "sold30_adj long, sold_adj long, scraper_timestamp timestamp, price double")

@@ -22,7 +22,8 @@ def directory_limit_sweep(
     """
     limits = F.array(*[F.struct(F.lit(float(v)).alias("max_variance"), F.lit(m).cast("bigint").alias("min_months")) for v in variances for m in months])
     turnover = sales.groupBy(*KEY).agg(F.sum("omset").alias("omset"))
-    listings = turnover.join(eligibility.select(*KEY, "variance", "c_yearmonth"), KEY)
+    # Stored listings are compressed to a few bytes each, so by the size of their files Spark would copy millions of them to every task.
+    listings = turnover.join(eligibility.select(*KEY, "variance", "c_yearmonth").hint("merge"), KEY)
     seasonal = F.coalesce(F.col("variance") > F.col("max_variance"), F.lit(False))
     met = listings.select("*", F.inline(limits)).filter(~seasonal & (F.col("c_yearmonth") >= F.col("min_months")))
     shops = met.groupBy("max_variance", "min_months", "shop_id").agg(F.count(F.lit(1)).alias("num_item"), F.sum("omset").alias("annual_turnover"))
